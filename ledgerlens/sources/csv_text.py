@@ -71,7 +71,7 @@ def detect_delimiter_cols(lines: Column) -> tuple[Column, Column]:
     field; the winner gives the most data lines with the header's field
     count, ties going to the earlier candidate. Null when none qualifies.
     """
-    header = F.element_at(lines, 1)
+    header = F.try_element_at(lines, F.lit(1))
     data = F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))
     cands = []
     for i, d in enumerate(DELIMITERS):
@@ -108,7 +108,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """
     delims = detect_csv_delimiter(uploads).filter(F.col("delimiter").isNotNull()).select("file_id", "delimiter")
     staged = uploads.select("file_id", kept_lines(F.col("content")).alias("_lines")).join(delims, "file_id")
-    header = _tokenize(F.element_at(F.col("_lines"), 1), F.col("delimiter"))
+    header = _tokenize(F.try_element_at(F.col("_lines"), F.lit(1)), F.col("delimiter"))
     data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines"), F.lit(1)))
     rows = F.transform(
         data,
