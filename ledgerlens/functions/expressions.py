@@ -33,6 +33,20 @@ DATE_FORMATS = [
     "yyyy-MM",
 ]
 
+# Shape of the text each date format can read. A format is only tried on
+# text of its shape, which skips failing parse attempts (they are costly).
+DATE_FORMAT_SHAPES = {
+    "yyyy-M-d'T'H:m:s": r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}$",
+    "yyyy-M-d H:m:s": r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
+    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
+    "yyyy/M/d": r"^\d{4}/\d{1,2}/\d{1,2}$",
+    "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
+    "d-MMM-yyyy": r"^\d{1,2}-[A-Za-z]{3}-\d{4}$",
+    "MMM d, yyyy": r"^[A-Za-z]{3} \d{1,2}, \d{4}$",
+    "yyyy-MM": r"^\d{4}-\d{1,2}$",
+}
+
 # Transaction type codes and the labels they stand for (exact, after strip).
 TXN_TYPE_CODES = {"C": "Credit", "CR": "Credit", "D": "Debit", "DR": "Debit"}
 
@@ -98,8 +112,12 @@ def parse_timestamp(c: Column | str, formats: list[str] | None = None) -> Column
     """
     s = strip(c)
     fmts = DATE_FORMATS if formats is None else formats
-    parsed = F.coalesce(*[F.try_to_timestamp(s, F.lit(f)) for f in fmts])
-    return parsed.cast("timestamp_ntz")
+    attempts = []
+    for f in fmts:
+        attempt = F.try_to_timestamp(s, F.lit(f))
+        shape = DATE_FORMAT_SHAPES.get(f)
+        attempts.append(F.when(s.rlike(shape), attempt) if shape else attempt)
+    return F.coalesce(*attempts).cast("timestamp_ntz")
 
 
 def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:

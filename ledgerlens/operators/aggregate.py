@@ -84,6 +84,23 @@ def _calendar_spine(labels: DataFrame, frequency: str, label_col: str) -> DataFr
     return starts.select(G.period_label(F.col("s"), frequency).alias(label_col))
 
 
+def date_of(df: DataFrame, column: str, iso_text: bool = False) -> Column:
+    """A date column from a date, timestamp or text column.
+
+    `iso_text` says the text is already `yyyy-MM-dd` (as after
+    normalization), read with a plain cast; other text goes through the
+    multi-format date parser.
+    """
+    c = _q(column)
+    if isinstance(df.schema[column].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.to_date(c)
+    if iso_text:
+        return c.try_cast("date")
+    from ledgerlens.functions.expressions import parse_date
+
+    return parse_date(c)
+
+
 def resample(
     df: DataFrame,
     date_column: str,
@@ -92,6 +109,7 @@ def resample(
     aggregation: str = "sum",
     additional_columns: list[str] | None = None,
     order_by: list[str] | None = None,
+    iso_text: bool = False,
 ) -> DataFrame:
     """Aggregate per calendar bucket with every gap filled.
 
@@ -102,11 +120,7 @@ def resample(
     """
     G.check_functions([aggregation])
     values = [value_column] + [c for c in (additional_columns or []) if c in df.columns and c != value_column]
-    d = _q(date_column)
-    if not isinstance(df.schema[date_column].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        from ledgerlens.functions.expressions import parse_date
-
-        d = parse_date(d)
+    d = date_of(df, date_column, iso_text)
     label = date_column
     order = _order_key(order_by)
     dated = df.select(G.period_label(d, frequency).alias(label), *[_q(c) for c in values], *([order.alias("_order")] if order is not None else []))
@@ -268,9 +282,7 @@ def financial_stats(df: DataFrame, column: str = "amount") -> DataFrame:
 
 
 def _with_period_text(df: DataFrame, date_column: str, name: str, kind: str) -> DataFrame:
-    from ledgerlens.functions.expressions import parse_date
-
-    d = parse_date(_q(date_column))
+    d = date_of(df, date_column, iso_text=True)
     if kind == "month":
         label = F.date_format(d, "yyyy-MM")
     else:

@@ -111,10 +111,17 @@ def remove_outliers(df: DataFrame, columns: list[str] | None = None) -> DataFram
     return df
 
 
-def coerce_dates(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Parse the listed text columns into dates; unparseable values become null."""
+def coerce_dates(df: DataFrame, columns: list[str], iso_text: bool = False) -> DataFrame:
+    """Parse the listed text columns into dates; unparseable values become null.
+
+    `iso_text` reads `yyyy-MM-dd` text (normalized dates) with a plain cast.
+    """
     present = set(c for c in columns if c in df.columns)
-    return df.select(*[parse_date(_q(c)).alias(c) if c in present else _q(c) for c in df.columns])
+
+    def conv(c):
+        return _q(c).try_cast("date") if iso_text else parse_date(_q(c))
+
+    return df.select(*[conv(c).alias(c) if c in present else _q(c) for c in df.columns])
 
 
 def clean(
@@ -122,6 +129,7 @@ def clean(
     missing_values: str = "drop",
     outliers: str = "keep",
     date_columns: list[str] | None = None,
+    iso_dates: bool = False,
 ) -> DataFrame:
     """Default cleaning, in order: missing values, outliers, date coercion."""
     if missing_values == "drop":
@@ -137,7 +145,7 @@ def clean(
     elif outliers != "keep":
         raise ValueError(f"unknown outliers rule {outliers!r}")
     if date_columns:
-        df = coerce_dates(df, date_columns)
+        df = coerce_dates(df, date_columns, iso_dates)
     return df
 
 

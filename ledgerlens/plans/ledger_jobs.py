@@ -129,6 +129,7 @@ def _resample(spark, base_dir, frequency, aggregation, extra=None):
         aggregation,
         additional_columns=extra,
         order_by=LEDGER_ROW_ORDER,
+        iso_text=True,
     )
 
 
@@ -213,7 +214,7 @@ def clean_and_aggregate(spark: SparkSession, base_dir: str, out_dir: str | None
     from ledgerlens.plans.rules import validate_group_by
 
     df = normalized_ledger(spark, base_dir).select(*CLEAN_AGG_COLUMNS)
-    cleaned = C.clean(df, "drop", "keep", ["transaction_date"])
+    cleaned = C.clean(df, "drop", "keep", ["transaction_date"], iso_dates=True)
     validate_group_by(cleaned.columns, ["region"], {"amount": ["sum", "mean"]})
     obs = Observation("clean_and_aggregate")
     cleaned = cleaned.observe(obs, F.count(F.lit(1)).alias("input_rows"))
