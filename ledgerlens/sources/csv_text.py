@@ -64,30 +64,40 @@ def _matches_header(d: str, hc: Column):
     return step
 
 
-def detect_delimiter_cols(lines: Column) -> tuple[Column, Column]:
-    """(delimiter, header field count) chosen for an array of kept lines.
+def _with_lines(uploads: DataFrame) -> DataFrame:
+    """(file_id, _lines, _h0.._h3): kept lines and the header's field count per candidate.
+
+    Later projections refer to these as columns more than once, so the
+    optimizer keeps them computed once per upload instead of inlining the
+    whole-text split into per-line expressions.
+    """
+    staged = uploads.select("file_id", kept_lines(F.col("content")).alias("_lines"))
+    header = F.try_element_at(F.col("_lines"), F.lit(1))
+    return staged.select("file_id", "_lines", *[_count(header, d).alias(f"_h{i}") for i, d in enumerate(DELIMITERS)])
+
+
+def _choose(staged: DataFrame) -> DataFrame:
+    """Add `delimiter` and `field_count` to the output of :func:`_with_lines`.
 
     A delimiter qualifies when it splits the header into more than one
     field; the winner gives the most data lines with the header's field
     count, ties going to the earlier candidate. Null when none qualifies.
     """
-    header = F.try_element_at(lines, F.lit(1))
-    data = F.slice(lines, 2, F.greatest(F.size(lines), F.lit(1)))
-    cands = []
-    for i, d in enumerate(DELIMITERS):
-        hc = _count(header, d)
-        score = F.aggregate(data, F.lit(0), _matches_header(d, hc))
-        # Sort key: qualifying first, then higher score, then earlier candidate.
-        cands.append(F.when(hc > 1, F.struct((-score).alias("neg"), F.lit(i).alias("i"), F.lit(d).alias("d"), hc.alias("hc"))))
+    data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines"), F.lit(1)))
+    scored = staged.select(
+        "*", *[F.aggregate(data, F.lit(0), _matches_header(d, F.col(f"_h{i}"))).alias(f"_s{i}") for i, d in enumerate(DELIMITERS)]
+    )
+    cands = [
+        F.when(F.col(f"_h{i}") > 1, F.struct((-F.col(f"_s{i}")).alias("neg"), F.lit(i).alias("i"), F.lit(d).alias("d"), F.col(f"_h{i}").alias("hc")))
+        for i, d in enumerate(DELIMITERS)
+    ]
     best = F.array_min(F.array_compact(F.array(*cands)))
-    return best["d"], best["hc"]
+    return scored.select("file_id", "_lines", best["d"].alias("delimiter"), best["hc"].cast("int").alias("field_count"))
 
 
 def detect_csv_delimiter(uploads: DataFrame) -> DataFrame:
     """(file_id, delimiter, field_count) for each upload's text."""
-    lines = kept_lines(F.col("content"))
-    d, hc = detect_delimiter_cols(lines)
-    return uploads.select("file_id", d.alias("delimiter"), hc.cast("int").alias("field_count"))
+    return _choose(_with_lines(uploads)).select("file_id", "delimiter", "field_count")
 
 
 def _tokenize(line: Column, delim: Column) -> Column:
@@ -102,19 +112,26 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload: delimiter, header names and tokenized data lines.
 
     Columns: file_id, delimiter, header (array), rows (array of
-    struct<row_number, fields, line>). The delimiter is chosen once per
-    upload and joined back by `file_id`, so tokenizing a line never
-    re-evaluates the choice (which scans the whole upload).
+    struct<row_number, fields, line>). Everything happens inside the
+    upload's row (an upload is at most one admitted file), so no shuffle
+    is needed. Uploads without a delimiter have null header and rows.
     """
-    delims = detect_csv_delimiter(uploads).filter(F.col("delimiter").isNotNull()).select("file_id", "delimiter")
-    staged = uploads.select("file_id", kept_lines(F.col("content")).alias("_lines")).join(delims, "file_id")
+    chosen = _choose(_with_lines(uploads))
     header = _tokenize(F.try_element_at(F.col("_lines"), F.lit(1)), F.col("delimiter"))
     data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines"), F.lit(1)))
     rows = F.transform(
         data,
         lambda x, i: F.struct((i + 1).cast("bigint").alias("row_number"), _tokenize(x, F.col("delimiter")).alias("fields"), x.alias("line")),
     )
-    return staged.select("file_id", "delimiter", header.alias("header"), rows.alias("rows"))
+    return chosen.select("file_id", "delimiter", header.alias("header"), rows.alias("rows"))
+
+
+def _exploded_rows(parsed: DataFrame) -> DataFrame:
+    # explode_outer keeps the optimizer from inferring a non-empty-array
+    # filter and pushing it (with the whole tokenizer inlined) below the
+    # per-upload projections; empty results are dropped above the generator.
+    rows = parsed.select("file_id", "header", F.explode_outer("rows").alias("r"))
+    return rows.filter(F.col("r").isNotNull())
 
 
 def cells(parsed: DataFrame) -> DataFrame:
@@ -123,13 +140,13 @@ def cells(parsed: DataFrame) -> DataFrame:
     Lines with more fields than the header are left out (see
     :func:`quarantine`); missing trailing fields are null.
     """
-    rows = parsed.select("file_id", "header", F.explode("rows").alias("r")).filter(F.size("r.fields") <= F.size("header"))
+    rows = _exploded_rows(parsed).filter(F.size("r.fields") <= F.size("header"))
     cols = rows.select(
         "file_id",
         F.col("r.row_number").alias("row_number"),
-        F.posexplode("header").alias("pos", "column_name"),
+        F.posexplode_outer("header").alias("pos", "column_name"),
         F.col("r.fields").alias("fields"),
-    )
+    ).filter(F.col("pos").isNotNull())
     raw = F.try_element_at(F.col("fields"), F.col("pos") + 1)
     value = F.when(~raw.isin(*NULL_TOKENS), raw)
     return cols.select("file_id", "row_number", "column_name", value.alias("value"))
@@ -137,12 +154,12 @@ def cells(parsed: DataFrame) -> DataFrame:
 
 def quarantine(parsed: DataFrame) -> DataFrame:
     """Data lines with more fields than the header, with their text."""
-    rows = parsed.select("file_id", "header", F.explode("rows").alias("r"))
-    return rows.filter(F.size("r.fields") > F.size("header")).select(
+    return _exploded_rows(parsed).filter(F.size("r.fields") > F.size("header")).select(
         "file_id", F.col("r.row_number").alias("row_number"), F.col("r.line").alias("line")
     )
 
 
 def header_names(parsed: DataFrame) -> DataFrame:
     """(file_id, position, column_name) of each parsed upload's header."""
-    return parsed.select("file_id", F.posexplode("header").alias("position", "column_name"))
+    out = parsed.select("file_id", F.posexplode_outer("header").alias("position", "column_name"))
+    return out.filter(F.col("position").isNotNull())
