@@ -180,3 +180,183 @@ WHERE file_id IS NOT NULL AND line_no IS NOT NULL AND txn_id IS NOT NULL AND acc
   AND transaction_type IS NOT NULL AND region IS NOT NULL AND transaction_count IS NOT NULL
   AND memo IS NOT NULL AND loaded_at IS NOT NULL
 """
+
+_N = f"WITH n AS ({NORMALIZED_LEDGER_SQL})"
+
+GROUP_BY_REGION_ALL_FUNCTIONS_SQL = f"""
+{_N}
+SELECT region,
+       coalesce(sum(amount), 0)::DOUBLE AS amount_sum, count(amount)::BIGINT AS amount_count,
+       avg(amount) AS amount_mean, avg(amount) AS amount_average, quantile_cont(amount, 0.5) AS amount_median,
+       min(amount) AS amount_min, max(amount) AS amount_max, stddev_samp(amount) AS amount_std,
+       var_samp(amount) AS amount_var,
+       first(amount ORDER BY file_id, line_no, loaded_at) AS amount_first,
+       first(amount ORDER BY file_id DESC, line_no DESC, loaded_at DESC) AS amount_last,
+       count(DISTINCT amount)::BIGINT AS amount_unique_count
+FROM n WHERE region IS NOT NULL GROUP BY region
+"""
+
+
+def _resample_sql(label: str, start: str, step: str, agg: str, empty: str | None, name: str) -> str:
+    fill = f"coalesce(b.v, {empty})" if empty is not None else "b.v"
+    return f"""
+{_N},
+d AS (SELECT CAST(transaction_date AS DATE) AS d, amount, transaction_count FROM n WHERE transaction_date IS NOT NULL),
+b AS (SELECT {label.format(x="d")} AS lab, {agg} AS v FROM d GROUP BY 1),
+spine AS (
+  SELECT DISTINCT {label.format(x="CAST(s AS DATE)")} AS lab
+  FROM (SELECT min(lab) AS lo, max(lab) AS hi FROM b),
+       generate_series({start.format(x="lo")}, {start.format(x="hi")}, INTERVAL {step}) AS t(s)
+)
+SELECT spine.lab AS transaction_date, {fill} AS {name}
+FROM spine LEFT JOIN b USING (lab)
+"""
+
+
+_WEEK_LABEL = "CAST({x} + (6 - (isodow({x}) - 1)) * INTERVAL 1 DAY AS DATE)"
+_QUARTER_LABEL = "last_day(CAST(date_trunc('quarter', {x}) + INTERVAL 2 MONTH AS DATE))"
+
+RESAMPLE_WEEKLY_SQL = _resample_sql(_WEEK_LABEL, "date_trunc('week', {x})", "7 DAY", "avg(amount)", None, "amount_mean")
+RESAMPLE_DAILY_MEDIAN_SQL = _resample_sql("{x}", "{x}", "1 DAY", "quantile_cont(amount, 0.5)", None, "amount_median")
+RESAMPLE_YEARLY_MAX_SQL = _resample_sql("make_date(year({x}), 12, 31)", "date_trunc('year', {x})", "1 YEAR", "max(amount)", None, "amount_max")
+RESAMPLE_QUARTERLY_COUNT_SQL = _resample_sql(_QUARTER_LABEL, "date_trunc('quarter', {x})", "3 MONTH", "count(amount)", "0", "amount_count")
+
+RESAMPLE_MULTI_SQL = f"""
+{_N},
+d AS (SELECT CAST(transaction_date AS DATE) AS d, amount, transaction_count FROM n WHERE transaction_date IS NOT NULL),
+b AS (SELECT {_QUARTER_LABEL.format(x="d")} AS lab, coalesce(sum(amount), 0) AS a, coalesce(sum(transaction_count), 0) AS c FROM d GROUP BY 1),
+spine AS (
+  SELECT DISTINCT {_QUARTER_LABEL.format(x="CAST(s AS DATE)")} AS lab
+  FROM (SELECT min(lab) AS lo, max(lab) AS hi FROM b),
+       generate_series(date_trunc('quarter', lo), date_trunc('quarter', hi), INTERVAL 3 MONTH) AS t(s)
+)
+SELECT spine.lab AS transaction_date, coalesce(b.a, 0)::DOUBLE AS amount_sum, coalesce(b.c, 0)::BIGINT AS transaction_count_sum
+FROM spine LEFT JOIN b USING (lab)
+"""
+
+SHARE_OF_TOTAL_SQL = f"""
+WITH m AS ({RESAMPLE_MONTHLY_SQL}),
+top AS (SELECT * FROM m ORDER BY transaction_date LIMIT 10)
+SELECT transaction_date, amount_sum,
+       CASE WHEN sum(amount_sum) OVER () <> 0 THEN 100.0 * amount_sum / sum(amount_sum) OVER () END AS share_percent
+FROM top
+"""
+
+TOP_CREDITED_ACCOUNTS_SQL = f"""
+{_N},
+a AS (
+  SELECT account, sum(amount) AS amount_sum, count(*)::BIGINT AS row_count
+  FROM n WHERE amount > 0 AND transaction_type = 'Credit' AND account IS NOT NULL GROUP BY account
+)
+SELECT rank::INTEGER AS rank, account, amount_sum, row_count FROM (
+  SELECT *, row_number() OVER (ORDER BY amount_sum DESC, account ASC) AS rank FROM a
+) WHERE rank <= 20
+"""
+
+PREVIEW_SQL = """
+SELECT position::INTEGER AS position, * EXCLUDE (position) FROM (
+  SELECT row_number() OVER (ORDER BY loaded_at, file_id, line_no) AS position, * FROM ledger_entries
+) WHERE position <= 10
+"""
+
+FILL_MEAN_SQL = f"""
+{_N},
+m AS (SELECT avg(line_no) AS l, avg(customer_id) AS c, avg(amount) AS a, avg(transaction_count) AS t FROM n)
+SELECT file_id, coalesce(line_no, l) AS line_no, txn_id, account, coalesce(customer_id, c) AS customer_id,
+       transaction_date, coalesce(amount, a) AS amount, transaction_type, region,
+       coalesce(transaction_count, t) AS transaction_count, memo, loaded_at
+FROM n, m
+"""
+
+
+def _mode(col: str) -> str:
+    return f"(SELECT {col} FROM n WHERE {col} IS NOT NULL GROUP BY {col} ORDER BY count(*) DESC, {col} COLLATE \"binary\" ASC LIMIT 1)"
+
+
+FILL_MODE_SQL = f"""
+{_N}
+SELECT coalesce(file_id, {_mode('file_id')}) AS file_id, line_no,
+       coalesce(txn_id, {_mode('txn_id')}) AS txn_id, coalesce(account, {_mode('account')}) AS account, customer_id,
+       coalesce(transaction_date, {_mode('transaction_date')}) AS transaction_date, amount,
+       coalesce(transaction_type, {_mode('transaction_type')}) AS transaction_type,
+       coalesce(region, {_mode('region')}) AS region, transaction_count,
+       coalesce(memo, {_mode('memo')}) AS memo, loaded_at
+FROM n
+"""
+
+
+def _fenced(src: str, col: str) -> str:
+    return (
+        f"(SELECT s.* FROM {src} s, (SELECT quantile_cont({col}, 0.25) AS q1, quantile_cont({col}, 0.75) AS q3 FROM {src}) f "
+        f"WHERE s.{col} BETWEEN f.q1 - 1.5 * (f.q3 - f.q1) AND f.q3 + 1.5 * (f.q3 - f.q1))"
+    )
+
+
+REMOVE_OUTLIERS_SQL = f"""
+{_N},
+s1 AS {_fenced('n', 'line_no')},
+s2 AS {_fenced('s1', 'customer_id')},
+s3 AS {_fenced('s2', 'amount')},
+s4 AS {_fenced('s3', 'transaction_count')}
+SELECT * FROM s4
+"""
+
+CLEAN_AND_AGGREGATE_SQL = f"""
+{_N}
+SELECT region, sum(amount) AS amount_sum, avg(amount) AS amount_mean, count(*)::BIGINT AS row_count
+FROM n
+WHERE account IS NOT NULL AND transaction_type IS NOT NULL AND transaction_date IS NOT NULL
+  AND amount IS NOT NULL AND region IS NOT NULL
+GROUP BY region
+"""
+
+CLEAN_AND_SUMMARIZE_SQL = f"""
+{_N},
+c AS (
+  SELECT * FROM n
+  WHERE account IS NOT NULL AND transaction_type IS NOT NULL AND transaction_date IS NOT NULL
+    AND amount IS NOT NULL AND region IS NOT NULL AND transaction_count IS NOT NULL
+),
+cells AS (
+  SELECT 'amount' AS column_name, amount AS v FROM c
+  UNION ALL SELECT 'transaction_count', CAST(transaction_count AS DOUBLE) FROM c
+)
+SELECT column_name, count(v)::BIGINT AS count, avg(v) AS mean, quantile_cont(v, 0.5) AS median,
+       stddev_samp(v) AS std, min(v) AS min, max(v) AS max,
+       quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.75) AS q75,
+       (count(*) - count(v))::BIGINT AS null_count,
+       round(100.0 * (count(*) - count(v)) / count(*), 2) AS null_percentage
+FROM cells GROUP BY column_name HAVING count(v) > 0
+"""
+
+FLAG_ZSCORE_SQL = f"""
+{_N},
+s AS (SELECT avg(amount) AS m, stddev_samp(amount) AS sd FROM n)
+SELECT file_id, line_no, loaded_at, amount,
+       coalesce(CASE WHEN sd > 0 THEN abs(amount - m) / sd > 3 END, false) AS amount_zscore_flag
+FROM n, s
+"""
+
+FLAG_REGEX_SQL = f"""
+{_N}
+SELECT file_id, line_no, loaded_at, memo, coalesce(regexp_matches(memo, '^Ref [0-9]+'), false) AS memo_ref_flag FROM n
+"""
+
+FLAG_EXACT_SQL = f"""
+{_N}
+SELECT file_id, line_no, loaded_at, transaction_type, coalesce(transaction_type = 'FEE', false) AS fee_flag FROM n
+"""
+
+FLAG_CONTAINS_SQL = f"""
+{_N}
+SELECT file_id, line_no, loaded_at, memo, coalesce(contains(memo, 'inv/2025'), false) AS memo_inv_flag FROM n
+"""
+
+TEXT_FILTER_SQL = f"""
+{_N}
+SELECT * FROM n WHERE contains(lower(region), 'europe') AND contains(lower(memo), 'ka')
+"""
+
+TO_DATETIME_SQL = f"""
+SELECT file_id, line_no, loaded_at, {_date_ts('transaction_date')} AS transaction_ts FROM ledger_entries
+"""
