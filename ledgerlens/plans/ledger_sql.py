@@ -360,3 +360,114 @@ SELECT * FROM n WHERE contains(lower(region), 'europe') AND contains(lower(memo)
 TO_DATETIME_SQL = f"""
 SELECT file_id, line_no, loaded_at, {_date_ts('transaction_date')} AS transaction_ts FROM ledger_entries
 """
+
+NORMALIZE_STEPS_SQL = f"""
+SELECT file_id, line_no, txn_id, account, customer_id,
+       strftime({_date_ts('transaction_date')}, '%Y-%m-%d') AS transaction_date,
+       {_amount('amount')} AS amount, transaction_type, {_strip('region')} AS region,
+       CAST(transaction_count AS DOUBLE) AS transaction_count, memo, loaded_at
+FROM ledger_entries
+"""
+
+NORMALIZE_CUSTOM_SQL = f"""
+SELECT file_id, line_no, txn_id, account, customer_id,
+       strftime({_date_ts('transaction_date')}, '%d/%m/%Y') AS transaction_date,
+       {_amount('amount')} AS amount,
+       CASE transaction_type WHEN 'C' THEN 'Credit' WHEN 'D' THEN 'Debit' ELSE transaction_type END AS txn_type,
+       CASE region WHEN 'EUROPE' THEN 'Europe' WHEN 'NORTH AMERICA' THEN 'North America' ELSE region END AS region,
+       transaction_count <> 0 AS transaction_count, memo, loaded_at
+FROM ledger_entries
+"""
+
+ISO_DATES_STRICT_SQL = f"""
+WITH p AS (
+  SELECT file_id, line_no, loaded_at, transaction_date AS raw,
+         strftime({_date_ts('transaction_date')}, '%Y-%m-%d') AS iso
+  FROM ledger_entries
+),
+f AS (SELECT file_id, bool_or(raw IS NOT NULL AND iso IS NULL) AS failed FROM p GROUP BY file_id)
+SELECT file_id, line_no, loaded_at, CASE WHEN failed THEN raw ELSE iso END AS transaction_date, failed AS date_step_failed
+FROM p JOIN f USING (file_id)
+"""
+
+NORMALIZATION_AUDIT_SQL = f"""
+WITH n AS (
+  SELECT transaction_date AS d_in, strftime({_date_ts('transaction_date')}, '%Y-%m-%d') AS d_out,
+         amount AS a_in, {_amount('amount')} AS a_out,
+         transaction_type AS t_in, {_txn_type('transaction_type')} AS t_out
+  FROM ledger_entries
+)
+SELECT 'iso_dates' AS step, 'transaction_date' AS column_name, count(d_in)::BIGINT AS non_null_in,
+       count(*) FILTER (WHERE d_out IS NOT NULL AND d_out <> d_in)::BIGINT AS changed_cells,
+       count(*) FILTER (WHERE d_in IS NOT NULL AND d_out IS NULL)::BIGINT AS failed_cells FROM n
+UNION ALL
+SELECT 'parse_amounts', 'amount', count(a_in),
+       count(*) FILTER (WHERE a_out IS NOT NULL AND NOT regexp_matches({_strip('a_in')}, '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?$')),
+       count(*) FILTER (WHERE a_in IS NOT NULL AND a_out IS NULL) FROM n
+UNION ALL
+SELECT 'normalize_txn_type', 'transaction_type', count(t_in),
+       count(*) FILTER (WHERE t_out IS NOT NULL AND t_out <> t_in),
+       count(*) FILTER (WHERE t_in IS NOT NULL AND t_out IS NULL) FROM n
+"""
+
+CHART_SERIES_SQL = f"""
+WITH r AS (
+  SELECT *, (row_number() OVER (PARTITION BY file_id ORDER BY line_no, loaded_at) - 1) AS row_index,
+         TRY_CAST(regexp_extract(ltrim(amount, {_WS}), '^[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?', 0) AS DOUBLE) AS lead
+  FROM ledger_entries
+)
+SELECT file_id, row_index::BIGINT AS row_index, coalesce(transaction_date, CAST(row_index AS VARCHAR)) AS x,
+       CASE WHEN lead IS NULL OR lead = 0 THEN 0 ELSE lead END AS y
+FROM r
+"""
+
+FLAG_SUMMARY_SQL = f"""
+{_N},
+s AS (SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3, avg(amount) AS m, stddev_samp(amount) AS sd FROM n),
+f AS (
+  SELECT count(*) AS total,
+         count(*) FILTER (WHERE amount > 5000) AS high_amount,
+         count(*) FILTER (WHERE amount < 0) AS negative_amount,
+         count(*) FILTER (WHERE amount = 0) AS zero_amount,
+         count(*) FILTER (WHERE amount >= 10000) AS round_thousand,
+         count(*) FILTER (WHERE amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1)) AS amount_outlier_iqr,
+         count(*) FILTER (WHERE sd > 0 AND abs(amount - m) / sd > 3) AS amount_outlier_z,
+         count(*) FILTER (WHERE regexp_matches(memo, '^Ref [0-9]+')) AS memo_ref_number,
+         count(*) FILTER (WHERE transaction_type = 'FEE') AS fee_type,
+         count(*) FILTER (WHERE contains(memo, 'inv/2025')) AS memo_literal_dot,
+         count(*) FILTER (WHERE contains(account, 'ACC-0000')) AS account_hot
+  FROM n, s
+)
+SELECT rule_name, flagged_count::BIGINT AS flagged_count, total::BIGINT AS total_count,
+       CASE WHEN total > 0 THEN 100.0 * flagged_count / total END AS percentage
+FROM f UNPIVOT (flagged_count FOR rule_name IN (high_amount, negative_amount, zero_amount, round_thousand,
+                amount_outlier_iqr, amount_outlier_z, memo_ref_number, fee_type, memo_literal_dot, account_hot))
+"""
+
+_RULE_NORMALIZED = f"""
+WITH n AS (
+  SELECT file_id, line_no, txn_id, account, customer_id,
+         strftime({_date_ts('transaction_date')}, '%Y-%m-%d') AS transaction_date,
+         {_amount('amount')} AS amount,
+         CASE WHEN transaction_type IN ('C', 'CR') THEN 'Credit' WHEN transaction_type IN ('D', 'DR') THEN 'Debit'
+              ELSE transaction_type END AS transaction_type,
+         region, transaction_count, memo, loaded_at
+  FROM ledger_entries
+),
+q AS (SELECT quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM n)"""
+
+APPLY_STORED_RULES_SQL = f"""
+{_RULE_NORMALIZED}
+SELECT n.*, coalesce(amount > 5000, false) AS high_amount_flag,
+       coalesce(amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1), false) AS amount_outlier_iqr,
+       coalesce(regexp_matches(memo, '^Ref [0-9]+'), false) AS memo_ref_number,
+       coalesce(transaction_type = 'FEE', false) AS fee_type
+FROM n, q
+"""
+
+LEDGER_TEMPLATES_SQL = f"""
+{_RULE_NORMALIZED}
+SELECT n.*, coalesce(amount > 5000, false) AS high_amount_flag,
+       coalesce(amount < q1 - 1.5 * (q3 - q1) OR amount > q3 + 1.5 * (q3 - q1), false) AS amount_outlier
+FROM n, q
+"""

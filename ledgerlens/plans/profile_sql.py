@@ -162,3 +162,23 @@ SELECT column_name, {_ROLE} AS role
 FROM (SELECT unnest(['file_id', 'line_no', 'txn_id', 'account', 'customer_id', 'transaction_date', 'amount',
                      'transaction_type', 'region', 'transaction_count', 'memo', 'loaded_at']) AS column_name)
 """
+
+QUALITY_REPORT_SQL = f"""
+WITH s AS ({STATS_SQL}),
+num AS (
+  SELECT file_id, 'line_no' AS column_name, CAST(line_no AS DOUBLE) AS x FROM ledger_entries
+  UNION ALL SELECT file_id, 'customer_id', CAST(customer_id AS DOUBLE) FROM ledger_entries
+  UNION ALL SELECT file_id, 'transaction_count', CAST(transaction_count AS DOUBLE) FROM ledger_entries
+),
+q AS (SELECT file_id, column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3 FROM num GROUP BY 1, 2),
+o AS (
+  SELECT num.file_id, num.column_name, count(*) AS n FROM num JOIN q USING (file_id, column_name)
+  WHERE x < q1 - 1.5 * (q3 - q1) OR x > q3 + 1.5 * (q3 - q1) GROUP BY 1, 2
+),
+d AS ({DUPLICATE_ROWS_SQL})
+SELECT file_id, 'sparse_column' AS issue, column_name, round(100.0 * null_count / total_rows, 2) AS value
+FROM s WHERE 100.0 * null_count / total_rows > 50
+UNION ALL SELECT file_id, 'duplicate_rows', NULL, duplicate_rows FROM d WHERE duplicate_rows > 0
+UNION ALL SELECT file_id, 'numeric_text', column_name, NULL FROM s WHERE kind = 'string' AND total_rows > null_count AND all_number
+UNION ALL SELECT file_id, 'outliers', column_name, n FROM o WHERE n > 0
+"""
