@@ -39,6 +39,10 @@ def duck(base_dir: str, sql: str) -> pd.DataFrame:
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple)) or hasattr(v, "tolist") and not hasattr(v, "item"):
+        return tuple(_norm(x) for x in list(v))
+    if hasattr(v, "tolist") and getattr(v, "ndim", 0) > 0:
+        return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -55,7 +59,7 @@ def _norm(v):
 def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
     out = []
     for rec in pdf[columns].itertuples(index=False, name=None):
-        out.append(tuple(_norm(None if (not isinstance(x, (list, dict)) and pd.isna(x)) else x) for x in rec))
+        out.append(tuple(_norm(x if getattr(x, "ndim", 0) > 0 or isinstance(x, (list, tuple, dict)) or not pd.isna(x) else None) for x in rec))
     return out
 
 
