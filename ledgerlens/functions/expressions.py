@@ -36,10 +36,10 @@ DATE_FORMATS = [
 # Shape of the text each date format can read. A format is only tried on
 # text of its shape, which skips failing parse attempts (they are costly).
 DATE_FORMAT_SHAPES = {
-    "yyyy-M-d'T'H:m:s": r"^\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}$",
-    "yyyy-M-d H:m:s": r"^\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
-    "yyyy-M-d": r"^\d{4}-\d{1,2}-\d{1,2}$",
-    "yyyy/M/d": r"^\d{4}/\d{1,2}/\d{1,2}$",
+    "yyyy-M-d'T'H:m:s": r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}T\d{1,2}:\d{1,2}:\d{1,2}$",
+    "yyyy-M-d H:m:s": r"^(?!0000)\d{4}-\d{1,2}-\d{1,2} \d{1,2}:\d{1,2}:\d{1,2}$",
+    "yyyy-M-d": r"^(?!0000)\d{4}-\d{1,2}-\d{1,2}$",
+    "yyyy/M/d": r"^(?!0000)\d{4}/\d{1,2}/\d{1,2}$",
     "M/d/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
     "d/M/yyyy": r"^\d{1,2}/\d{1,2}/\d{4}$",
     "d-MMM-yyyy": r"^\d{1,2}-[A-Za-z]{3}-\d{4}$",
@@ -47,6 +47,16 @@ DATE_FORMAT_SHAPES = {
     "yyyy-MM": r"^\d{4}-\d{1,2}$",
 }
 
+# ISO-shaped formats read by Spark's own strict cast, which is much cheaper
+# than a pattern formatter; on text of the format's shape both accept and
+# reject exactly the same values (impossible dates give null).
+_ISO_CASTS = {
+    "yyyy-M-d'T'H:m:s": lambda s: s.try_cast("timestamp_ntz"),
+    "yyyy-M-d H:m:s": lambda s: s.try_cast("timestamp_ntz"),
+    "yyyy-M-d": lambda s: s.try_cast("date").cast("timestamp_ntz"),
+    "yyyy/M/d": lambda s: F.translate(s, "/", "-").try_cast("date").cast("timestamp_ntz"),
+}
+
 # Transaction type codes and the labels they stand for (exact, after strip).
 TXN_TYPE_CODES = {"C": "Credit", "CR": "Credit", "D": "Debit", "DR": "Debit"}
 
@@ -114,10 +124,11 @@ def parse_timestamp(c: Column | str, formats: list[str] | None = None) -> Column
     fmts = DATE_FORMATS if formats is None else formats
     attempts = []
     for f in fmts:
-        attempt = F.try_to_timestamp(s, F.lit(f))
         shape = DATE_FORMAT_SHAPES.get(f)
+        fast = _ISO_CASTS.get(f)
+        attempt = fast(s) if fast is not None else F.try_to_timestamp(s, F.lit(f)).cast("timestamp_ntz")
         attempts.append(F.when(s.rlike(shape), attempt) if shape else attempt)
-    return F.coalesce(*attempts).cast("timestamp_ntz")
+    return F.coalesce(*attempts)
 
 
 def parse_date(c: Column | str, formats: list[str] | None = None) -> Column:

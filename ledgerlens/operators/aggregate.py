@@ -35,6 +35,24 @@ def _drop_null_keys(df: DataFrame, keys: list[str]) -> DataFrame:
     return df.filter(cond) if cond is not None else df
 
 
+def grouped(df: DataFrame, keys: list[str], exprs: list[Column], having: Column | None = None) -> DataFrame:
+    """`groupBy(keys).agg(exprs)` without the groups whose key has a null.
+
+    Null keys are dropped after aggregating, through an aggregated flag. A
+    filter on the keys before grouping would be pushed below the projection
+    that derives them (dates parsed from text, say) and evaluate that
+    derivation twice per row; the flag keeps it to once. `having` is an
+    extra condition on the aggregated columns.
+    """
+    valid = None
+    for k in keys:
+        c = _q(k).isNotNull()
+        valid = c if valid is None else valid & c
+    agg = df.groupBy(*[_q(k) for k in keys]).agg(*exprs, F.bool_and(valid).alias("_keys_present"))
+    cond = F.col("_keys_present") if having is None else F.col("_keys_present") & having
+    return agg.filter(cond).drop("_keys_present")
+
+
 def group_by(
     df: DataFrame,
     group_by: list[str],
@@ -48,7 +66,7 @@ def group_by(
     G.check_functions([aggregations.get(c, "sum") for c in value_columns])
     order = _order_key(order_by)
     exprs = [G.agg_expr(aggregations.get(c, "sum"), _q(c), order).alias(c) for c in value_columns]
-    return _drop_null_keys(df, group_by).groupBy(*[_q(k) for k in group_by]).agg(*exprs)
+    return grouped(df, group_by, exprs)
 
 
 def group_by_multi(
@@ -64,7 +82,7 @@ def group_by_multi(
         fns = [fns] if isinstance(fns, str) else fns
         G.check_functions(fns)
         exprs += [G.agg_expr(fn, _q(column), order).alias(f"{column}_{fn}") for fn in fns]
-    return _drop_null_keys(df, group_by).groupBy(*[_q(k) for k in group_by]).agg(*exprs)
+    return grouped(df, group_by, exprs)
 
 
 def _calendar_spine(labels: DataFrame, frequency: str, label_col: str) -> DataFrame:
@@ -124,11 +142,8 @@ def resample(
     label = date_column
     order = _order_key(order_by)
     dated = df.select(G.period_label(d, frequency).alias(label), *[_q(c) for c in values], *([order.alias("_order")] if order is not None else []))
-    dated = dated.filter(F.col(label).isNotNull())
     ord_col = F.col("_order") if order is not None else None
-    buckets = dated.groupBy(label).agg(
-        *[G.agg_expr(aggregation, _q(c), ord_col).alias(f"{c}_{aggregation}") for c in values]
-    )
+    buckets = grouped(dated, [label], [G.agg_expr(aggregation, _q(c), ord_col).alias(f"{c}_{aggregation}") for c in values])
     spine = _calendar_spine(buckets, frequency, label)
     out = spine.join(buckets, on=label, how="left")
     if aggregation in G.EMPTY_BUCKET:
@@ -174,9 +189,9 @@ def pivot(
     values = [values] if isinstance(values, str) else list(values)
     columns = [] if columns is None else ([columns] if isinstance(columns, str) else list(columns))
     G.check_functions([aggfunc])
-    base = _drop_null_keys(df, index + columns)
     if not columns:
-        return group_by(base, index, values, aggfunc, order_by)
+        return group_by(df, index, values, aggfunc, order_by)
+    base = _drop_null_keys(df, columns)
     if keys is None:
         distinct = base.select(*[_q(c) for c in columns]).distinct().limit(max_keys + 1).collect()
         if len(distinct) > max_keys:
@@ -201,7 +216,7 @@ def pivot(
             if fill_value is not None:
                 cell = F.coalesce(cell, F.lit(fill_value))
             exprs.append(cell.alias(name))
-    return base.groupBy(*[_q(i) for i in index]).agg(*exprs)
+    return grouped(base, index, exprs)
 
 
 SUMMARY_COLUMNS = [
@@ -295,11 +310,15 @@ def _with_period_text(df: DataFrame, date_column: str, name: str, kind: str) ->
 def transaction_summary(df: DataFrame) -> DataFrame:
     """Per account, type and date: amount sum, count and mean; type count."""
     keys = ["account", "transaction_type", "transaction_date"]
-    return _drop_null_keys(df, keys).groupBy(*keys).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
-        F.count("amount").alias("amount_count"),
-        F.avg("amount").alias("amount_mean"),
-        F.count("transaction_type").alias("transaction_type_count"),
+    return grouped(
+        df,
+        keys,
+        [
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
+            F.count("amount").alias("amount_count"),
+            F.avg("amount").alias("amount_mean"),
+            F.count("transaction_type").alias("transaction_type_count"),
+        ],
     )
 
 
@@ -307,10 +326,14 @@ def customer_summary(df: DataFrame) -> DataFrame:
     """Per customer and month (yyyy-MM): amount sum and count; distinct types."""
     df = _with_period_text(df, "transaction_date", "month", "month")
     keys = ["customer_id", "month"]
-    return _drop_null_keys(df, keys).groupBy(*keys).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
-        F.count("amount").alias("amount_count"),
-        F.count_distinct("transaction_type").alias("transaction_type_unique_count"),
+    return grouped(
+        df,
+        keys,
+        [
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
+            F.count("amount").alias("amount_count"),
+            F.count_distinct("transaction_type").alias("transaction_type_unique_count"),
+        ],
     )
 
 
@@ -318,10 +341,14 @@ def regional_summary(df: DataFrame) -> DataFrame:
     """Per region and quarter (yyyy-Qn): amount sum and mean; count sum."""
     df = _with_period_text(df, "transaction_date", "quarter", "quarter")
     keys = ["region", "quarter"]
-    return _drop_null_keys(df, keys).groupBy(*keys).agg(
-        F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
-        F.avg("amount").alias("amount_mean"),
-        F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("bigint").alias("transaction_count_sum"),
+    return grouped(
+        df,
+        keys,
+        [
+            F.coalesce(F.sum("amount"), F.lit(0.0)).alias("amount_sum"),
+            F.avg("amount").alias("amount_mean"),
+            F.coalesce(F.sum("transaction_count"), F.lit(0)).cast("bigint").alias("transaction_count_sum"),
+        ],
     )
 
 
@@ -329,17 +356,13 @@ def credit_debit_by_day(df: DataFrame) -> DataFrame:
     """Per account and day: credited and debited totals and row counts."""
     keys = ["account", "transaction_date"]
     t = F.col("transaction_type")
-    return (
-        _drop_null_keys(df, keys)
-        .filter(t.isin("Credit", "Debit"))
-        .groupBy(*keys)
-        .agg(
-            F.coalesce(F.sum(F.when(t == "Credit", F.col("amount"))), F.lit(0.0)).alias("credit_total"),
-            F.coalesce(F.sum(F.when(t == "Debit", F.col("amount"))), F.lit(0.0)).alias("debit_total"),
-            F.count_if(t == "Credit").alias("credit_count"),
-            F.count_if(t == "Debit").alias("debit_count"),
-        )
-    )
+    exprs = [
+        F.coalesce(F.sum(F.when(t == "Credit", F.col("amount"))), F.lit(0.0)).alias("credit_total"),
+        F.coalesce(F.sum(F.when(t == "Debit", F.col("amount"))), F.lit(0.0)).alias("debit_total"),
+        F.count_if(t == "Credit").alias("credit_count"),
+        F.count_if(t == "Debit").alias("debit_count"),
+    ]
+    return grouped(df, keys, exprs, having=(F.col("credit_count") + F.col("debit_count")) > 0)
 
 
 def share_of_total(series: DataFrame, x: str, y: str, n: int = 10) -> DataFrame:
@@ -379,7 +402,7 @@ def custom_aggregation(
     """Filter, aggregate, sort and keep the first rows, numbered by rank."""
     for f in filters:
         df = df.filter(F.coalesce(f, F.lit(False)))
-    agg = _drop_null_keys(df, group_by).groupBy(*group_by).agg(*[e.alias(n) for n, e in aggregations.items()])
+    agg = grouped(df, group_by, [e.alias(n) for n, e in aggregations.items()])
     if limit is None:
         w = Window.orderBy(*sort_by)
         return agg.withColumn(rank_name, F.row_number().over(w))
