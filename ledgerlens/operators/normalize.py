@@ -114,15 +114,15 @@ def iso_dates_strict(df: DataFrame, column: str, group_by: list[str]) -> DataFra
 
     When every non-null value of a group parses, the group's values are
     rewritten as `yyyy-MM-dd`; otherwise they stay as stored. The boolean
-    column `date_step_failed` tells which happened. The per-group verdict
+    column `date_step_failed` tells which happened. The per-group outcome
     is a partial aggregation joined back on the group key, so a large
     upload is never gathered into one task.
     """
     src = _q(column)
     parsed = X.iso_date(src)
     bad = src.isNotNull() & parsed.isNull()
-    verdict = df.groupBy(*group_by).agg(F.max(bad.cast("int")).cast("boolean").alias("date_step_failed"))
-    joined = df.join(verdict, on=group_by, how="left")
+    outcome = df.groupBy(*group_by).agg(F.max(bad.cast("int")).cast("boolean").alias("date_step_failed"))
+    joined = df.join(outcome, on=group_by, how="left")
     failed = F.coalesce(F.col("date_step_failed"), F.lit(False))
     return joined.withColumn(column, F.when(failed, src).otherwise(parsed)).withColumn("date_step_failed", failed)
 
