@@ -56,16 +56,25 @@ def column_catalog(df: DataFrame, key: str) -> DataFrame:
     return spark.createDataFrame(rows, "column_name string, position int, kind string")
 
 
-def cells(df: DataFrame, key: str = "file_id") -> DataFrame:
-    """Unpivot into (key, column_name, value) with values as text."""
-    cols = profiled_columns(df, key)
-    arr = F.array(*[F.struct(F.lit(n).alias("column_name"), _q(n).cast("string").alias("value")) for _, n, _ in cols])
-    return df.select(_q(key).alias(key), F.explode(arr).alias("c")).select(key, "c.column_name", "c.value")
+def cells(df: DataFrame, key: str = "file_id", with_kind: bool = False) -> DataFrame:
+    """Unpivot into (key, column_name, value) with values as text.
+
+    `with_kind` adds the column's storage kind (numeric, string, ...).
+    """
+    def cell(name: str, kind: str) -> Column:
+        fields = [F.lit(name).alias("column_name"), _q(name).cast("string").alias("value")]
+        if with_kind:
+            fields.append(F.lit(kind).alias("kind"))
+        return F.struct(*fields)
+
+    arr = F.array(*[cell(n, k) for _, n, k in profiled_columns(df, key)])
+    out = df.select(_q(key).alias(key), F.explode(arr).alias("c"))
+    return out.select(key, "c.column_name", "c.value", *(["c.kind"] if with_kind else []))
 
 
 def value_counts(df: DataFrame, key: str = "file_id") -> DataFrame:
-    """(key, column_name, value, n): each distinct cell value with its count."""
-    return cells(df, key).groupBy(key, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    """(key, column_name, kind, value, n): each distinct cell value with its count."""
+    return cells(df, key, with_kind=True).groupBy(key, "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
 def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = None) -> DataFrame:
@@ -79,13 +88,16 @@ def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = Non
     ncols = len(profiled_columns(df, key))
     v = F.col("value")
     s = X.strip(v)
+    # Value tests matter for text columns only: numbers and timestamps are
+    # classified by their type, and their text never looks like money.
+    text = v.isNotNull() & (F.col("kind") == "string")
     stats = vc.groupBy(key, "column_name").agg(
         F.sum("n").alias("total_rows"),
         F.count(v).alias("distinct_count"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
-        F.bool_and(F.when(v.isNotNull(), s.rlike(X.NUMBER_PATTERN))).alias("all_number"),
-        F.bool_and(F.when(v.isNotNull(), X.parse_timestamp(v).isNotNull())).alias("all_date"),
-        F.bool_or(F.when(v.isNotNull(), currency_value_col(v))).alias("any_currency"),
+        F.bool_and(F.when(text, s.rlike(X.NUMBER_PATTERN))).alias("all_number"),
+        F.bool_and(F.when(text, X.parse_timestamp(v).isNotNull())).alias("all_date"),
+        F.bool_or(F.when(text, currency_value_col(v))).alias("any_currency"),
     )
     catalog = F.broadcast(column_catalog(df, key))
     return stats.join(catalog, "column_name").select(

@@ -288,9 +288,14 @@ def to_datetime(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def iso_dates_strict(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All-or-nothing date rewrite per upload; uploads left unchanged are logged."""
+    """All-or-nothing date rewrite per upload; uploads left unchanged are logged.
+
+    One failed log row per such upload is appended to the job log.
+    """
     raw = raw_ledger(spark, base_dir).select(*FLAG_KEYS, "transaction_date")
-    return N.iso_dates_strict(raw, "transaction_date", ["file_id"]).select(*FLAG_KEYS, "transaction_date", "date_step_failed")
+    strict = N.iso_dates_strict(raw, "transaction_date", ["file_id"]).select(*FLAG_KEYS, "transaction_date", "date_step_failed")
+    append_log_rows(spark, iso_date_failures(strict).withColumn("created_at", F.current_timestamp().cast("timestamp_ntz")))
+    return strict
 
 
 def iso_date_failures(strict: DataFrame) -> DataFrame:
@@ -318,7 +323,15 @@ NORMALIZE_STEPS = [
 
 
 def normalize_steps(spark: SparkSession, base_dir: str) -> DataFrame:
-    df, _log = N.normalize_steps(raw_ledger(spark, base_dir), NORMALIZE_STEPS)
+    """Ordered normalization steps; each applied or failed step is logged.
+
+    Steps keep the row count, so the log's row count is the input's (a
+    Parquet footer count, without scanning the data).
+    """
+    raw = raw_ledger(spark, base_dir)
+    df, steps = N.normalize_steps(raw, NORMALIZE_STEPS)
+    rows = raw.count()
+    log_operation(spark, "normalize", details={"steps": [{**st, "rows": rows} for st in steps]}, rows_processed=rows)
     return df
 
 
