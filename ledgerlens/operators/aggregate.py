@@ -245,8 +245,9 @@ def summary_stats(
     All columns are described by one aggregation pass (one quantile call per
     column computes the three quartiles), then stacked into one row per
     column. Columns without any value are omitted. Exact quartiles
-    interpolate linearly; `approximate` uses `percentile_approx` with rank
-    error about 1/accuracy, for tables too large for exact quantiles.
+    interpolate linearly and come from distributed selection (see
+    `quantiles`); `approximate` uses `percentile_approx` with rank error
+    about 1/accuracy, in the same single pass.
     """
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and not isinstance(f.dataType, T.BooleanType)]
@@ -254,15 +255,18 @@ def summary_stats(
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         v = _q(c).cast("double")
-        q = (
-            F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
-            if approximate
-            else F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
-        )
+        if approximate:
+            q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+        else:
+            # Exact quartiles by distributed selection, entering as literals.
+            from ledgerlens.operators.quantiles import exact_quantiles
+
+            qs = exact_quantiles(df, v, [0.25, 0.5, 0.75])
+            q = F.array(*[F.lit(x).cast("double") for x in qs])
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
-            q.alias(f"q{i}"),
+            F.first(q).alias(f"q{i}") if not approximate else q.alias(f"q{i}"),
             F.stddev_samp(v).alias(f"std{i}"),
             F.min(v).alias(f"min{i}"),
             F.max(v).alias(f"max{i}"),

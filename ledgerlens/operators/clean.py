@@ -82,14 +82,14 @@ def fill_mode(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 def iqr_bounds(df: DataFrame, column: str) -> tuple[float | None, float | None]:
     """The inclusive 1.5 IQR fences of a column's non-null values.
 
-    Returns two numbers to the driver: a bounded result, whatever the
-    table size.
+    Quartiles come from distributed selection; only bounded values reach
+    the driver, whatever the table size.
     """
-    v = _q(column).cast("double")
-    row = df.agg(F.percentile(v, F.array(F.lit(0.25), F.lit(0.75))).alias("q")).first()
-    if row is None or row["q"] is None:
+    from ledgerlens.operators.quantiles import exact_quantiles
+
+    q25, q75 = exact_quantiles(df, _q(column), [0.25, 0.75])
+    if q25 is None:
         return None, None
-    q25, q75 = row["q"]
     iqr = q75 - q25
     return q25 - 1.5 * iqr, q75 + 1.5 * iqr
 

@@ -80,8 +80,32 @@ def iqr_fences(df: DataFrame, column: str, approximate: bool = False, accuracy:
     )
 
 
+def exact_fences(df: DataFrame, column: str) -> tuple[float | None, float | None]:
+    """The 1.5 IQR fences from exact quartiles, found by distributed selection."""
+    from ledgerlens.operators.quantiles import exact_quantiles
+
+    q25, q75 = exact_quantiles(df, _q(column), [0.25, 0.75])
+    if q25 is None:
+        return None, None
+    return q25 - 1.5 * (q75 - q25), q75 + 1.5 * (q75 - q25)
+
+
+def outside(column: str, lo: float | None, hi: float | None) -> Column:
+    if lo is None:
+        return F.lit(False)
+    v = _q(column)
+    return F.coalesce((v < F.lit(lo)) | (v > F.lit(hi)), F.lit(False))
+
+
 def flag_iqr(df: DataFrame, column: str, flag_name: str, approximate: bool = False, accuracy: int = 10000) -> DataFrame:
-    """True when the value lies strictly outside the 1.5 IQR fences."""
+    """True when the value lies strictly outside the 1.5 IQR fences.
+
+    Exact fences come from distributed selection and enter the plan as
+    literals; approximate ones from a one-row `percentile_approx` broadcast.
+    """
+    if not approximate:
+        lo, hi = exact_fences(df, column)
+        return df.withColumn(flag_name, outside(column, lo, hi))
     fences = iqr_fences(df, column, approximate, accuracy)
     v = _q(column)
     cond = F.coalesce((v < F.col("_lo")) | (v > F.col("_hi")), F.lit(False))

@@ -149,11 +149,8 @@ def add_flags(df: DataFrame, rules: list[dict]) -> DataFrame:
         elif r["type"] == "outlier":
             x = F.when(~F.isnan(v.cast("double")), v.cast("double"))
             if cfg.get("method", "iqr") == "iqr":
-                stats_exprs.append(F.percentile(x, F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q{i}"))
-                q = F.col(f"_q{i}")
-                lo = q[0] - F.lit(1.5) * (q[1] - q[0])
-                hi = q[1] + F.lit(1.5) * (q[1] - q[0])
-                conds[name] = F.coalesce((v < lo) | (v > hi), F.lit(False))
+                lo, hi = FL.exact_fences(df, column)
+                conds[name] = FL.outside(column, lo, hi)
             else:
                 stats_exprs += [F.avg(x).alias(f"_m{i}"), F.stddev_samp(x).alias(f"_s{i}")]
                 sd = F.when(F.col(f"_s{i}") > 0, F.col(f"_s{i}"))

@@ -65,6 +65,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make `DataFrame.checkpoint()` write under the shared checkpoint folder."""
+    root = checkpoint_root(spark)
+    try:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
+    except Exception:
+        pass
+    return root
+
+
 def new_output_dir(spark: SparkSession, job: str) -> str:
     """A folder, unique to this run, for the tables one job writes."""
     return f"{checkpoint_root(spark)}/ledgerlens/{job}/{uuid.uuid4().hex}"
