@@ -23,8 +23,19 @@ def _values(df: DataFrame, column: Column | str) -> DataFrame:
     return df.select(x.alias("x")).filter(F.col("x").isNotNull() & ~F.isnan("x"))
 
 
-def order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int = 10000, max_bracket: int = 4096) -> dict[int, float]:
-    """The k-th smallest (0-based) value of column `x` for every k in `ranks`."""
+def order_statistics(
+    values: DataFrame,
+    ranks: list[int],
+    n: int,
+    accuracy: int = 10000,
+    max_bracket: int = 4096,
+    first_bounds: dict[int, tuple[float, float]] | None = None,
+) -> dict[int, float]:
+    """The k-th smallest (0-based) value of column `x` for every k in `ranks`.
+
+    `first_bounds` may give approximate bounds per rank already computed
+    (with the count) in one pass, saving the first bracketing pass.
+    """
     out: dict[int, float] = {}
     # Per wanted rank: (lo, hi, below, size) with lo/hi None meaning unbounded.
     state = {k: (None, None, 0, n) for k in sorted(set(ranks))}
@@ -38,6 +49,7 @@ def order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int
             c = c & (x <= F.lit(hi))
         return c
 
+    pending = dict(first_bounds or {})
     while state:
         small = {k: s for k, s in state.items() if s[3] <= max_bracket}
         if small:
@@ -54,30 +66,40 @@ def order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int
         if not state:
             break
         # Approximate bounds around each remaining rank, inside its bracket.
-        exprs = []
-        for i, (k, (lo, hi, below, size)) in enumerate(state.items()):
-            slack = 2.0 * size / accuracy + 1
-            f_lo = max(0.0, (k - below - slack) / size)
-            f_hi = min(1.0, (k - below + slack) / size)
-            exprs.append(F.percentile_approx(F.when(inside(lo, hi), x), [f_lo, f_hi], accuracy).alias(f"b{i}"))
-        bounds = values.agg(*exprs).first()
+        keys = list(state)
+        if all(k in pending for k in keys):
+            new_bounds = [pending.pop(k) for k in keys]
+        else:
+            exprs = []
+            for i, k in enumerate(keys):
+                lo, hi, below, size = state[k]
+                slack = 2.0 * size / accuracy + 1
+                f_lo = max(0.0, (k - below - slack) / size)
+                f_hi = min(1.0, (k - below + slack) / size)
+                exprs.append(F.percentile_approx(F.when(inside(lo, hi), x), [f_lo, f_hi], accuracy).alias(f"b{i}"))
+            bounds = values.agg(*exprs).first()
+            new_bounds = [tuple(bounds[f"b{i}"]) for i in range(len(keys))]
+            pending.clear()
         counts = []
-        new_bounds = []
-        for i, (k, (lo, hi, below, size)) in enumerate(state.items()):
-            nlo, nhi = bounds[f"b{i}"]
-            new_bounds.append((nlo, nhi))
+        for i, k in enumerate(keys):
+            lo, hi, below, size = state[k]
+            nlo, nhi = new_bounds[i]
             counts += [
                 F.count_if(inside(lo, hi) & (x < F.lit(nlo))).alias(f"lt{i}"),
                 F.count_if(inside(nlo, nhi)).alias(f"in{i}"),
             ]
         got = values.agg(*counts).first()
-        for i, k in enumerate(list(state)):
+        for i, k in enumerate(keys):
             lo, hi, below, size = state[k]
             nlo, nhi = new_bounds[i]
-            nbelow = below + got[f"lt{i}"]
             nsize = got[f"in{i}"]
+            nbelow = below + got[f"lt{i}"]
+            if not (nbelow <= k < nbelow + nsize):
+                # The bounds missed the rank (tiny inputs): keep the old bracket
+                # and bound it again with the rank-error slack.
+                continue
             if nsize >= size and (nlo, nhi) == (lo, hi):
-                # No progress possible (all remaining values tie): the bracket is one value.
+                # No progress possible: every value left in the bracket is equal.
                 out[k] = nlo
                 del state[k]
                 continue
@@ -88,22 +110,34 @@ def order_statistics(values: DataFrame, ranks: list[int], n: int, accuracy: int
 def exact_quantiles(df: DataFrame, column: Column | str, probs: list[float], accuracy: int = 10000) -> list[float | None]:
     """Linearly interpolated quantiles (like pandas and `percentile`) of the non-null values.
 
-    The value column is checkpointed once (to the shared checkpoint folder),
-    so the few selection passes read one narrow column instead of
-    re-deriving it.
+    The narrow value column is cached for the few selection passes (a lost
+    cache block is recomputed from its lineage). The first pass computes the
+    count together with approximate bounds around every wanted quantile.
     """
-    from ledgerlens.session import ensure_checkpoint_dir
+    from pyspark import StorageLevel
 
-    ensure_checkpoint_dir(df.sparkSession)
-    values = _values(df, column).checkpoint(eager=True)
-    n = values.count()
-    if n == 0:
-        return [None for _ in probs]
-    ranks = []
-    for p in probs:
-        pos = p * (n - 1)
-        ranks += [math.floor(pos), math.ceil(pos)]
-    stats = order_statistics(values, ranks, n, accuracy)
+    values = _values(df, column).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        eps = 2.0 / accuracy
+        fractions = []
+        for p in probs:
+            fractions += [max(0.0, p - eps), min(1.0, p + eps)]
+        first = values.agg(F.count(F.lit(1)).alias("n"), F.percentile_approx("x", fractions, accuracy).alias("b")).first()
+        n = first["n"]
+        if n == 0:
+            return [None for _ in probs]
+        ranks = []
+        first_bounds = {}
+        for j, p in enumerate(probs):
+            pos = p * (n - 1)
+            bound = (first["b"][2 * j], first["b"][2 * j + 1])
+            for k in (math.floor(pos), math.ceil(pos)):
+                ranks.append(k)
+                # Widen to the neighbouring bounds when a rank sits at a bracket edge.
+                first_bounds[k] = (min(bound[0], first_bounds.get(k, bound)[0]), max(bound[1], first_bounds.get(k, bound)[1]))
+        stats = order_statistics(values, ranks, n, accuracy, first_bounds=first_bounds)
+    finally:
+        values.unpersist()
     out = []
     for p in probs:
         pos = p * (n - 1)
