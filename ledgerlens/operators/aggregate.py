@@ -252,17 +252,27 @@ def summary_stats(
     if columns is None:
         columns = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType) and not isinstance(f.dataType, T.BooleanType)]
     columns = [c for c in columns if c in df.columns]
+    exact = {}
+    if not approximate and columns:
+        # Exact quartiles by distributed selection, entering as literals; the
+        # narrow numeric columns are cached once for all columns' passes.
+        from pyspark import StorageLevel
+
+        from ledgerlens.operators.quantiles import exact_quantiles
+
+        narrow = df.select(*[_q(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)]).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for i, _c in enumerate(columns):
+                exact[i] = exact_quantiles(narrow, F.col(f"_v{i}"), [0.25, 0.5, 0.75])
+        finally:
+            narrow.unpersist()
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(columns):
         v = _q(c).cast("double")
         if approximate:
             q = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
         else:
-            # Exact quartiles by distributed selection, entering as literals.
-            from ledgerlens.operators.quantiles import exact_quantiles
-
-            qs = exact_quantiles(df, v, [0.25, 0.5, 0.75])
-            q = F.array(*[F.lit(x).cast("double") for x in qs])
+            q = F.array(*[F.lit(x).cast("double") for x in exact[i]])
         aggs += [
             F.count(v).alias(f"n{i}"),
             F.avg(v).alias(f"mean{i}"),
