@@ -99,15 +99,25 @@ def remove_outliers(df: DataFrame, columns: list[str] | None = None) -> DataFram
 
     Each column's quartiles are recomputed on the rows that survived the
     previous columns; rows with a null in the column are removed as well.
-    The fences travel to the next step as literals, so the plan stays flat.
+    The fences are found on a cached narrow frame of the numeric columns
+    and travel to the final filter as literals, so the plan stays flat.
     """
+    from pyspark import StorageLevel
+
     columns = columns if columns is not None else numeric_columns(df)
-    for c in columns:
-        lo, hi = iqr_bounds(df, c)
-        if lo is None:
-            df = df.filter(F.lit(False))
-            continue
-        df = df.filter(_q(c).cast("double").between(F.lit(lo), F.lit(hi)))
+    narrow = df.select(*[_q(c).cast("double").alias(f"_v{i}") for i, c in enumerate(columns)]).persist(StorageLevel.MEMORY_AND_DISK)
+    fences: list[tuple[float, float] | None] = []
+    try:
+        survivors = narrow
+        for i, _c in enumerate(columns):
+            lo, hi = iqr_bounds(survivors, f"_v{i}")
+            fences.append(None if lo is None else (lo, hi))
+            keep = F.lit(False) if lo is None else F.col(f"_v{i}").between(F.lit(lo), F.lit(hi))
+            survivors = survivors.filter(keep)
+    finally:
+        narrow.unpersist()
+    for c, fence in zip(columns, fences):
+        df = df.filter(F.lit(False) if fence is None else _q(c).cast("double").between(F.lit(fence[0]), F.lit(fence[1])))
     return df
 
 
