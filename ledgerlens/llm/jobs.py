@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.decontamination import find_benchmark_text
+from ledgerlens.llm.near_dedup import near_duplicates
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
 from ledgerlens.sources.tables import read_table
 
@@ -15,3 +17,22 @@ def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut.select(
         F.col("document").alias("doc_id"), "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"), "removed"
     )
+
+
+def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents hold passages of evaluation items, and of which?"""
+    found = find_benchmark_text(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), keep=["doc_id"])
+    return found.select(
+        "document.doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
+        "contaminated",
+        "spans",
+    )
+
+
+def find_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents are near copies of one another, and which one of each class stays?"""
+    return near_duplicates(read_table(spark, base_dir, "documents"))

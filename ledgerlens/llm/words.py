@@ -52,3 +52,8 @@ def window_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
     powers = np.cumprod(np.full(len(tokens), _BASE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(tokens * powers)])
     return mixed((sums[width:] - sums[:-width]) * np.cumprod(np.full(n, _BASE_INVERSE)))
+
+
+def row_hashes(runs: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hash of each row of a matrix of tokens, equal to `window_hashes` of the same run."""
+    return mixed((runs * np.cumprod(np.array([1, *[_BASE] * (runs.shape[1] - 1)], np.uint64))).sum(axis=1, dtype=np.uint64))
