@@ -9,10 +9,11 @@ in any sketch are candidates. Candidates are aligned: the longest common
 subsequence of their shingles within a band decides.
 
 Equal texts are folded together first, so a text copied into a third of all
-rows costs as much as one document from there on. Candidates of a crowded
-sketch are first compared with one of them only. What is still in different
-classes afterwards, but shares a sketch, is compared pair by pair, so no link
-between different texts is lost.
+rows costs as much as one document from there on. Comparing all documents that
+share a sketch would grow with the square of their number. Instead each round
+compares them with one of them, another one for each sketch and round, and
+leaves out sketches whose documents are all of one class by then. Rounds go on
+until one of them links nothing new.
 """
 
 from __future__ import annotations
@@ -137,11 +138,7 @@ def near_duplicates(
     texts = sketched.groupBy("same").agg(F.min("key").alias("key"), F.first("sketches").alias("sketches"))
     drawn = texts.select("key", F.posexplode("sketches").alias("order", "sketch"))
 
-    # The member with the smallest hash leads a shared sketch; which one it is differs between sketches.
-    member = F.struct(F.xxhash64("key", "sketch").alias("rank"), "key")
-    leaders = drawn.groupBy("order", "sketch").agg(F.min(member).alias("leader"), F.count("*").alias("members")).where("members > 1")
-    shared = drawn.join(leaders, ["order", "sketch"]).select("order", "sketch", "key", F.col("leader.key").alias("leader")).checkpoint()
-    pairs = shared.where("key != leader").select(F.least("key", "leader").alias("a"), F.greatest("key", "leader").alias("b")).distinct()
+    shared = drawn.join(drawn.groupBy("order", "sketch").count().where("count > 1"), ["order", "sketch"]).drop("count").checkpoint()
 
     def sequence(texts: list[bytes | None]) -> list[tuple]:
         return [(shingles(folded_words(x), width).tobytes(),) for x in texts]
@@ -149,26 +146,22 @@ def near_duplicates(
     wanted = shared.select("key").distinct()
     sequences = map_texts(known.join(wanted, "key", "left_semi"), sequence, "shingles binary", keep=["key"])
     sequences = sequences.select("document.key", "shingles").groupBy("key").agg(F.first("shingles").alias("shingles")).checkpoint()
-    links = _verified(pairs, sequences, threshold).checkpoint()
-
-    # Members of a sketch that are still in different classes: every pair of them.
-    classes = components(links)
-    named = shared.join(classes, shared.key == classes.node, "left").select(
-        "order", "sketch", "key", "leader", F.coalesce("component", "key").alias("class")
-    )
-    crowd = named.groupBy("order", "sketch").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    open_members = named.join(crowd.select("order", "sketch"), ["order", "sketch"]).checkpoint()
-    other = open_members.select("order", "sketch", F.col("key").alias("b"), F.col("class").alias("class_b"), F.col("leader").alias("leader_b"))
-    rest = (
-        open_members.withColumnRenamed("key", "a")
-        .join(other, ["order", "sketch"])
-        .where("a < b and class != class_b and a != leader and b != leader")
-        .select("a", "b")
-        .distinct()
-    )
-    more = _verified(rest, sequences, threshold).checkpoint()
-    if not more.isEmpty():
-        classes = components(links.union(more))
+    named = shared.withColumn("class", F.col("key"))
+    links, round = None, 0
+    while True:
+        # The member with the smallest hash leads a shared sketch for this round.
+        member = F.struct(F.xxhash64("key", "sketch", F.lit(round)).alias("rank"), "key", "class")
+        leaders = named.groupBy("order", "sketch").agg(F.min(member).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
+        compared = named.join(leaders.where("low != high"), ["order", "sketch"]).where(F.col("class") != F.col("leader.class"))
+        pairs = compared.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
+        new = _verified(pairs, sequences, threshold).checkpoint()
+        if links is not None and new.isEmpty():
+            break
+        links, round = (new if links is None else links.union(new)), round + 1
+        classes = components(links)
+        named = shared.join(classes, shared.key == classes.node, "left").select(
+            "order", "sketch", "key", F.coalesce("component", "key").alias("class")
+        )
 
     whole = sketched.select("key", "same").join(texts.select("same", F.col("key").alias("first")), "same")
     whole = whole.join(classes, F.col("first") == F.col("node"), "left").groupBy("key").agg(F.min(F.coalesce("component", "first")).alias("_class"))
