@@ -9,7 +9,8 @@ them go.
 Shuffling one row for each window would move many times the size of the text.
 So each task first sorts its windows, settles repeats among its own texts (a
 passage that stands in a third of all documents leaves each task once), and
-sends the rest packed as about nine bytes a window.
+sends the rest packed as about ten bytes a window. The places to remove travel
+packed as well, to the share of the documents that they belong to.
 
 Two different runs of words share a 64-bit hash about once in 10**19 pairs.
 """
@@ -23,7 +24,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.rows import map_texts
 from ledgerlens.llm.words import plain_words, window_hashes, word_hashes
 
 #: Windows that a task sorts at once.
@@ -65,7 +65,7 @@ def _packed(pieces: list[tuple[int, int, np.ndarray]], bits: int) -> Iterator[di
         first = order[np.maximum.accumulate(np.where(again, 0, np.arange(len(order))))]
         i, j = np.searchsorted(offsets, order, "right") - 1, np.searchsorted(offsets, first, "right") - 1
         later = again & ((ids[i] != ids[j]) | (starts[i] + order - offsets[i] != starts[j] + first - offsets[j]))
-        yield from _marked(ids[i[later]], (starts[i] + order - offsets[i])[later])
+        yield from _marked(ids[i[later]], (starts[i] + order - offsets[i])[later], 1 << bits)
         hashes, order = hashes[~again], order[~again]
     if not len(hashes):
         return
@@ -80,30 +80,27 @@ def _packed(pieces: list[tuple[int, int, np.ndarray]], bits: int) -> Iterator[di
             "bucket": bucket,
             "counts": counts.astype("<u4").tobytes(),
             "hashes": _low_bytes(hashes[low:high], 6),
-            "places": _low_bytes(places, 4),
+            "places": _low_bytes(places, 3),
             "ids": ids[used].tobytes(),
             "starts": starts[used].tobytes(),
             "offsets": offsets[used].tobytes(),
         }
 
 
-def _marked(ids: np.ndarray, places: np.ndarray) -> Iterator[dict]:
-    """Windows to remove, one row for each document; `ids` then holds one id and `counts` nothing."""
-    order = np.lexsort((places, ids))
-    ids, places = ids[order], places[order]
-    edges = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else []
-    for low, high in zip(edges, [*edges[1:], len(ids)], strict=False):
-        one = ids[low : low + 1]
-        yield {"bucket": None, "id": int(one[0]), "ids": one.tobytes(), "places": np.unique(places[low:high]).astype("<i8").tobytes()}
+def _marked(ids: np.ndarray, places: np.ndarray, shares: int) -> Iterator[dict]:
+    """Windows to remove, one row for each share of the documents."""
+    share = ids % shares
+    order = np.argsort(share, kind="stable")
+    for one in np.unique(share).tolist():
+        low, high = np.searchsorted(share[order], [one, one + 1])
+        at = order[low:high]
+        yield {"bucket": one, "ids": ids[at].tobytes(), "places": places[at].astype("<i4").tobytes()}
 
 
 def _windows(docs: DataFrame, id: str, text: str, width: int, bits: int) -> DataFrame:
-    """Packed windows by bucket, and marked ones (no hashes), dealt over the buckets by document."""
+    """Packed windows by bucket; rows without hashes hold windows to remove, by share of the documents."""
     schema = pa.schema([("bucket", pa.int32()), *((name, pa.binary()) for name in ("counts", "hashes", "places", "ids", "starts", "offsets"))])
 
-    def row(x: dict) -> dict:
-        return x if x["bucket"] is not None else x | {"bucket": x["id"] % (1 << bits)}
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, held = [], 0
         for batch in batches:
@@ -119,7 +116,7 @@ def _windows(docs: DataFrame, id: str, text: str, width: int, bits: int) -> Data
             yield from tables(pieces)
 
     def tables(pieces: list) -> Iterator[pa.RecordBatch]:
-        rows = [row(x) for x in _packed(pieces, bits)]
+        rows = list(_packed(pieces, bits))
         for start in range(0, len(rows), 1000):
             yield pa.RecordBatch.from_pylist(rows[start : start + 1000], schema=schema)
 
@@ -136,9 +133,9 @@ def _repeats(bits: int):
         hashes, ids, places, marked = [], [], [], []
         for x in table.to_pylist():
             if x["hashes"] is None:
-                marked.append({"id": int(np.frombuffer(x["ids"], np.int64)[0]), "places": x["places"]})
+                marked.append({"share": bucket, "ids": x["ids"], "places": x["places"]})
                 continue
-            at = _from_low_bytes(x["places"], 4).astype(np.int64)
+            at = _from_low_bytes(x["places"], 3).astype(np.int64)
             offsets = np.frombuffer(x["offsets"], np.int64)
             i = np.searchsorted(offsets, at, "right") - 1
             hashes.append(np.repeat(heads, np.frombuffer(x["counts"], "<u4")) | _from_low_bytes(x["hashes"], 6))
@@ -154,8 +151,8 @@ def _repeats(bits: int):
             again = np.concatenate([[False], hashes[1:] == hashes[:-1]])[: len(hashes)]
             first = np.maximum.accumulate(np.where(again, 0, np.arange(len(hashes))))
             later = again & ((ids != ids[first]) | (places != places[first]))
-            marked += [{"id": x["id"], "places": x["places"]} for x in _marked(ids[later], places[later])]
-        return pa.Table.from_pylist(marked, schema=pa.schema([("id", pa.int64()), ("places", pa.binary())]))
+            marked += [{"share": x.pop("bucket")} | x for x in _marked(ids[later], places[later], 1 << bits)]
+        return pa.Table.from_pylist(marked, schema=pa.schema([("share", pa.int32()), ("ids", pa.binary()), ("places", pa.binary())]))
 
     return run
 
@@ -176,36 +173,43 @@ def remove_repeated_passages(
     be a whole number that names one text.
     """
     spark = docs.sparkSession
-    buckets = buckets or 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     bits = max(1, (buckets - 1).bit_length())
-    found = _windows(docs, id, text, window, bits).groupBy("bucket").applyInArrow(_repeats(bits), "id long, places binary")
-    marks = found.groupBy(F.col("id").alias("_marked_id")).agg(F.collect_list("places").alias("_places"))
-    joined = docs.select(F.col(id).alias("_id"), F.col(text).alias("_text")).join(marks, F.col("_id") == F.col("_marked_id"), "left")
-    packed = joined.select("_id", F.struct("_text", "_places").alias("_both"))
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
-                rows = []
-                for both in part.column(1).to_pylist():
-                    words = plain_words((both["_text"] or "").encode())
-                    rows.append(_cut(words, both["_places"], window))
-                columns = [pa.array([x[i] for x in rows], kind) for i, kind in enumerate(kinds)]
-                yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["document", "n_words", "n_removed", "removed", "kept_text"])
+    marks = _windows(docs, id, text, window, bits).groupBy("bucket").applyInArrow(_repeats(bits), "share int, ids binary, places binary")
 
+    key = F.col(id).cast("long")
+    share = F.pmod(F.coalesce(key, F.xxhash64(text)), F.lit(1 << bits)).cast("int")
+    shared = docs.select(share.alias("share"), F.col(id).alias("document"), key.alias("key"), F.col(text).alias("text"))
     kinds = [pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])), pa.string()]
-    kind = docs.schema[id].dataType.simpleString()
-    return packed.mapInArrow(
-        cut, f"document {kind}, n_words long, n_removed long, removed array<struct<start:int,end:int>>, kept_text string"
+
+    def cut(texts: pa.Table, marks: pa.Table) -> pa.Table:
+        ids = np.frombuffer(b"".join(marks.column("ids").to_pylist()), np.int64)
+        places = np.frombuffer(b"".join(marks.column("places").to_pylist()), "<i4")
+        order = np.argsort(ids, kind="stable")
+        ids, places = ids[order], places[order]
+        found = []
+        for one, data in zip(texts.column("key").to_pylist(), texts.column("text").cast(pa.binary()), strict=True):
+            low, high = (0, 0) if one is None else np.searchsorted(ids, [one, one + 1])
+            found.append(_cut(plain_words(data.as_py()), places[low:high], window))
+        columns = [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)]
+        return pa.table([texts.column("document"), *columns], ["document", "n_words", "n_removed", "removed", "kept_text"])
+
+    return (
+        shared.groupBy("share")
+        .cogroup(marks.groupBy("share"))
+        .applyInArrow(
+            cut,
+            f"document {docs.schema[id].dataType.simpleString()}, n_words long, n_removed long, "
+            "removed array<struct<start:int,end:int>>, kept_text string",
+        )
     )
 
 
-def _cut(words: list[bytes], places: list[bytes] | None, width: int) -> tuple:
+def _cut(words: list[bytes], places: np.ndarray, width: int) -> tuple:
     """(words, words removed, removed intervals, text kept)."""
-    if not places:
+    if not len(places):
         return len(words), 0, [], b" ".join(words).decode()
-    starts = np.unique(np.frombuffer(b"".join(places), np.int64))
+    starts = np.unique(places)
     breaks = np.flatnonzero(np.diff(starts) > width)  # between windows that neither touch nor overlap
     lows = starts[np.concatenate([[0], breaks + 1])]
     highs = starts[np.concatenate([breaks, [len(starts) - 1]])] + width
