@@ -6,10 +6,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_text
+from ledgerlens.llm.language_id import identify_language, learn_profiles
+from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.near_dedup import near_duplicates
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
+from ledgerlens.llm.url_filter import judge_urls
 from ledgerlens.sources.tables import read_table
 
+#: Hosts and paths that crawled pages may or may not come from.
+URL_RULES = """
+    SELECT * FROM VALUES
+        ('com', '/', 'allow'),
+        ('example.com', '/en/', 'block'),
+        ('www.example.com', '/en/', 'allow'),
+        ('net', '/es/', 'block'),
+        ('net', '/fr/', 'block')
+    AS rules(host, path, verdict)
+"""
+
+
+def _remainder(by: int):
+    """A document's share of `by` equal ones, to keep some out of learning."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % by
+
 
 def remove_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which words of each document repeat an earlier passage of 20 words or more, and what is left?"""
@@ -36,3 +55,38 @@ def find_contamination(spark: SparkSession, base_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which documents are near copies of one another, and which one of each class stays?"""
     return near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def identify_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """In which language is each document, judged by profiles of three quarters of the labelled ones?"""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = _remainder(4) == 2
+    found = identify_language(docs, learn_profiles(docs.where(~held_out)), keep=["doc_id"])
+    return found.select("document.doc_id", "lang_pred", "score").select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def filter_urls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which crawled pages may be used, by the rule for their host and path?"""
+    judged = judge_urls(read_table(spark, base_dir, "pages").select("page_id", "url"), spark.sql(URL_RULES))
+    return judged.select("document.page_id", "host", "path", "rule", "verdict")
+
+
+def find_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which licenses does each document name or carry, and where?"""
+    found = scan_licenses(read_table(spark, base_dir, "documents"), keep=["doc_id"])
+    base = F.filter("spans", lambda x: x.exact)
+
+    def labels(spans):
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(spans, lambda x: x.label))), ",")
+
+    return found.select(
+        "document.doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base.start).alias("first_word"),
+        F.array_max(base.start).alias("last_word"),
+        labels(base).alias("base_labels"),
+        labels(F.col("spans")).alias("labels"),
+        "score",
+        "spans",
+    )
