@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontamination import find_benchmark_text
+from ledgerlens.llm.embedding_dedup import near_vectors
 from ledgerlens.llm.language_id import identify_language, learn_profiles
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.near_dedup import near_duplicates
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
+from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.llm.url_filter import judge_urls
 from ledgerlens.sources.tables import read_table
 
@@ -90,3 +92,16 @@ def find_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
         "score",
         "spans",
     )
+
+
+def score_documents_for_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How likely is each document toxic, judged by four fifths of the labelled ones?"""
+    docs, held_out = read_table(spark, base_dir, "documents"), _remainder(5) == 0
+    model = fit_toxicity(docs, read_table(spark, base_dir, "labels").where(~held_out))
+    found = score_toxicity(docs, model, keep=["doc_id"]).select("document.doc_id", "score", "evidence")
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence")
+
+
+def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which embeddings are near copies of one another?"""
+    return near_vectors(read_table(spark, base_dir, "embeddings"))

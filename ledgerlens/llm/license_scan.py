@@ -40,8 +40,8 @@ NOTICE_SHARE, DIAGONAL_GAP = 0.5, 3
 _EVERY_DOCUMENT = 0  # ends each list of hashes, so that documents without a hit pass the join
 
 
-def _hashes(words: list[bytes], run: int) -> np.ndarray:
-    return window_hashes(word_hashes(words), run).view(np.int64)
+def _hashes(tokens: np.ndarray, run: int) -> np.ndarray:
+    return window_hashes(tokens, run).view(np.int64)
 
 
 def _known_runs() -> list[tuple]:
@@ -49,7 +49,7 @@ def _known_runs() -> list[tuple]:
     known = [(_EVERY_DOCUMENT, -1, None, False, 1, 0)]
     texts = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for label, text in NOTICES.items()]
     for number, (text, label, exact) in enumerate(texts):
-        hashes = _hashes(folded_words(text.encode()), PHRASE_RUN if exact else NOTICE_RUN).tolist()
+        hashes = _hashes(word_hashes(folded_words(text.encode())), PHRASE_RUN if exact else NOTICE_RUN).tolist()
         known += [(h, number, label, exact, len(hashes), place) for place, h in enumerate(hashes)]
     return known
 
@@ -67,7 +67,8 @@ def scan_licenses(docs: DataFrame, text: str = "text", keep: list[str] | None =
     def runs(texts: list[bytes | None]) -> list[tuple]:
         found = []
         for words in map(folded_words, texts):
-            phrase, notice = _hashes(words, PHRASE_RUN), _hashes(words, NOTICE_RUN)
+            tokens = word_hashes(words)
+            phrase, notice = _hashes(tokens, PHRASE_RUN), _hashes(tokens, NOTICE_RUN)
             found.append((len(words), np.concatenate([phrase, notice, [_EVERY_DOCUMENT]]).astype(np.int64)))
         return found
 
