@@ -11,6 +11,8 @@ from ledgerlens.llm.language_id import identify_language, learn_profiles
 from ledgerlens.llm.license_scan import scan_licenses
 from ledgerlens.llm.near_dedup import near_duplicates
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
+from ledgerlens.llm.personal_data import find_personal_data, fit_proposals, span_list
+from ledgerlens.llm.source_mixing import mix_sources, text_form
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.llm.url_filter import judge_urls
 from ledgerlens.sources.tables import read_table
@@ -105,3 +107,32 @@ def score_documents_for_toxicity(spark: SparkSession, base_dir: str) -> DataFram
 def link_near_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which embeddings are near copies of one another?"""
     return near_vectors(read_table(spark, base_dir, "embeddings"))
+
+
+def find_personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where does each document hold addresses, numbers and keys of persons?"""
+    docs = read_table(spark, base_dir, "documents")
+    found = find_personal_data(docs, fit_proposals(docs), keep=["doc_id"]).drop("masked_text")
+    checked = F.filter("spans", lambda x: x.checked)
+
+    def number(kind: str):
+        return F.size(F.filter(checked, lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "document.doc_id",
+        *map(number, ("email", "ip", "card", "phone")),
+        F.sha2(span_list(checked).cast("binary"), 256).alias("base_sha256"),
+        span_list(F.col("spans")).alias("spans"),
+    )
+
+
+def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which documents make a corpus with half of the tokens and more even sources, languages and forms?"""
+    return mix(read_table(spark, base_dir, "documents")).select("document.doc_id", "source", "lang", "form", "tokens", "probability", "kept")
+
+
+def mix(docs: DataFrame) -> DataFrame:
+    """`mix_sources` by source, language and form of a table like `documents`."""
+    kinds = {"source": F.col("source"), "lang": F.col("lang"), "form": text_form(F.col("text"))}
+    words = F.when(F.length(F.trim("text")) > 0, F.size(F.split(F.trim("text"), "\\s+")))
+    return mix_sources(docs, kinds, words)
