@@ -22,7 +22,9 @@ from ledgerlens.llm.rows import map_texts
 from ledgerlens.llm.words import folded_words
 
 #: The most labelled documents that become examples, and the most words of the vectors.
-MAX_EXAMPLES, MAX_WORDS = 20_000, 2_000
+MAX_EXAMPLES, MAX_WORDS = 20_000, 200
+#: Examples that calibrate the votes, at most.
+MAX_CALIBRATED = 2_000
 NEIGHBOURS, BLOCK = 15, 64
 
 
@@ -88,12 +90,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
 
     At most `MAX_EXAMPLES` labels are used, chosen by a hash of the id. A word
     enters the vectors if its counts among toxic and other examples differ by
-    more than chance would make any word differ. Null labels and labels without
+    more than chance would make any word differ; equal texts are one example,
+    so that a much copied text does not make its words telling. Null labels and labels without
     a document are ignored; of repeated labels the larger counts.
     """
     chosen = labels.where(F.col(label).isNotNull()).groupBy(F.col(id).alias("id")).agg(F.max(label).cast("int").alias("label"))
     chosen = F.broadcast(chosen.orderBy(F.xxhash64("id")).limit(MAX_EXAMPLES))  # at most MAX_EXAMPLES short rows
-    examples = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(chosen, "id").dropDuplicates(["id"]).checkpoint()
+    examples = docs.select(F.col(id).alias("id"), F.col(text).alias("text")).join(chosen, "id")
+    examples = examples.groupBy(F.xxhash64("text")).agg(F.min_by(F.struct("id", "text", "label"), "id").alias("x")).select("x.*").checkpoint()
     total, toxic = examples.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
 
     def distinct(texts: list[bytes | None]) -> list[tuple]:
@@ -126,9 +130,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     truth = np.array([y for _, _, y in vectors], float)
     model = {"vocabulary": vocabulary, "idf": idf, "index": index, "truth": truth, "ids": [i for _, i, _ in vectors]}
     model["alone"] = (sum(empty) + rate) / (len(empty) + 1)
-    votes = [_vote(truth, *nearest(index, *v, NEIGHBOURS, i)) for i, (v, _, _) in enumerate(vectors)]
+    asked = range(0, len(vectors), max(1, -(-len(vectors) // MAX_CALIBRATED)))
+    votes = [_vote(truth, *nearest(index, *vectors[i][0], NEIGHBOURS, i)) for i in asked]
     told = np.array([v is not None for v in votes], bool)
-    model["votes"], model["chances"] = _rising(np.array([v for v in votes if v is not None], float), truth[told]) if told.any() else (np.array([0.0, 1.0]),) * 2
+    model["votes"], model["chances"] = _rising(np.array([v for v in votes if v is not None], float), truth[list(asked)][told]) if told.any() else (np.array([0.0, 1.0]),) * 2
     return model
 
 
