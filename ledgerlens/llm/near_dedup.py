@@ -149,8 +149,9 @@ def near_duplicates(
     named = shared.withColumn("class", F.col("key"))
     links, round = None, 0
     while True:
-        # The member with the smallest hash leads a shared sketch for this round.
-        member = F.struct(F.xxhash64("key", "sketch", F.lit(round)).alias("rank"), "key", "class")
+        # The member with the smallest hash leads a shared sketch for this round. Ranks are the same for a
+        # third of the sketches, so a crowd meets about three leaders and not one for each sketch.
+        member = F.struct(F.xxhash64("key", F.col("order") % 3, F.lit(round)).alias("rank"), "key", "class")
         leaders = named.groupBy("order", "sketch").agg(F.min(member).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
         compared = named.join(leaders.where("low != high"), ["order", "sketch"]).where(F.col("class") != F.col("leader.class"))
         pairs = compared.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
