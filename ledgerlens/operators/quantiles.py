@@ -33,77 +33,61 @@ def order_statistics(
 ) -> dict[int, float]:
     """The k-th smallest (0-based) value of column `x` for every k in `ranks`.
 
+    Each pass counts the values below, at, between and above two bounds near
+    the rank. If the rank falls on a bound, however often it repeats, that is
+    the answer; otherwise the search goes on strictly between two bounds, so
+    every pass removes at least one value from it.
+
     `first_bounds` may give approximate bounds per rank already computed
     (with the count) in one pass, saving the first bracketing pass.
     """
     out: dict[int, float] = {}
-    # Per wanted rank: (lo, hi, below, size) with lo/hi None meaning unbounded.
+    # Per wanted rank: (low, high, values up to low, values inside), low and high exclusive, None if unbounded.
     state = {k: (None, None, 0, n) for k in sorted(set(ranks))}
     x = F.col("x")
 
-    def inside(lo, hi):
-        c = F.lit(True)
-        if lo is not None:
-            c = c & (x >= F.lit(lo))
-        if hi is not None:
-            c = c & (x <= F.lit(hi))
-        return c
+    def inside(low, high):
+        above = F.lit(True) if low is None else x > F.lit(low)
+        return above if high is None else above & (x < F.lit(high))
 
     pending = dict(first_bounds or {})
     while state:
-        small = {k: s for k, s in state.items() if s[3] <= max_bracket}
-        if small:
-            # One pass reads every small bracket (at most max_bracket values each).
-            cond = None
-            for lo, hi, _below, _size in small.values():
-                c = inside(lo, hi)
-                cond = c if cond is None else cond | c
-            vals = sorted(r[0] for r in values.filter(cond).collect())
-            for k, (lo, hi, below, _size) in small.items():
-                sub = [v for v in vals if (lo is None or v >= lo) and (hi is None or v <= hi)]
-                out[k] = sub[k - below]
-                del state[k]
+        for k in [k for k, s in state.items() if s[3] <= max_bracket]:
+            low, high, below, _ = state.pop(k)
+            out[k] = sorted(r[0] for r in values.filter(inside(low, high)).collect())[k - below]
         if not state:
             break
-        # Approximate bounds around each remaining rank, inside its bracket.
         keys = list(state)
-        if all(k in pending for k in keys):
-            new_bounds = [pending.pop(k) for k in keys]
-        else:
-            exprs = []
-            for i, k in enumerate(keys):
-                lo, hi, below, size = state[k]
+        if not all(k in pending for k in keys):
+            near = []
+            for k in keys:
+                low, high, below, size = state[k]
                 slack = 2.0 * size / accuracy + 1
-                f_lo = max(0.0, (k - below - slack) / size)
-                f_hi = min(1.0, (k - below + slack) / size)
-                exprs.append(F.percentile_approx(F.when(inside(lo, hi), x), [f_lo, f_hi], accuracy).alias(f"b{i}"))
-            bounds = values.agg(*exprs).first()
-            new_bounds = [tuple(bounds[f"b{i}"]) for i in range(len(keys))]
-            pending.clear()
+                around = [max(0.0, (k - below - slack) / size), min(1.0, (k - below + slack) / size)]
+                near.append(F.percentile_approx(F.when(inside(low, high), x), around, accuracy))
+            pending = dict(zip(keys, values.agg(*near).first(), strict=True))
         counts = []
+        for k in keys:
+            own, (a, b) = inside(*state[k][:2]), pending[k]
+            counts += [F.count_if(own & c) for c in (x < F.lit(a), x == F.lit(a), (x > F.lit(a)) & (x < F.lit(b)), (x == F.lit(b)) & F.lit(b > a))]
+        got = list(values.agg(*counts).first())
         for i, k in enumerate(keys):
-            lo, hi, below, size = state[k]
-            nlo, nhi = new_bounds[i]
-            counts += [
-                F.count_if(inside(lo, hi) & (x < F.lit(nlo))).alias(f"lt{i}"),
-                F.count_if(inside(nlo, nhi)).alias(f"in{i}"),
-            ]
-        got = values.agg(*counts).first()
-        for i, k in enumerate(keys):
-            lo, hi, below, size = state[k]
-            nlo, nhi = new_bounds[i]
-            nsize = got[f"in{i}"]
-            nbelow = below + got[f"lt{i}"]
-            if not (nbelow <= k < nbelow + nsize):
-                # The bounds missed the rank (tiny inputs): keep the old bracket
-                # and bound it again with the rank-error slack.
-                continue
-            if nsize >= size and (nlo, nhi) == (lo, hi):
-                # No progress possible: every value left in the bracket is equal.
-                out[k] = nlo
+            (low, high, below, size), (a, b) = state[k], pending.pop(k)
+            less, at_a, between, at_b = got[4 * i : 4 * i + 4]
+            rank = k - below
+            if rank < less:
+                state[k] = (low, a, below, less)
+            elif rank < less + at_a:
+                out[k] = a
+            elif rank < less + at_a + between:
+                state[k] = (a, b, below + less + at_a, between)
+            elif rank < less + at_a + between + at_b:
+                out[k] = b
+            else:
+                passed = less + at_a + between + at_b
+                state[k] = (b, high, below + passed, size - passed)
+            if k in out:
                 del state[k]
-                continue
-            state[k] = (nlo, nhi, nbelow, nsize)
     return out
 
 

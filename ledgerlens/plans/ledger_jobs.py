@@ -189,7 +189,8 @@ def drop_missing(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fill_mean(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.fill_mean(normalized_ledger(spark, base_dir), NUMERIC_LEDGER_COLUMNS)
+    # Line numbers are never null and stay whole numbers.
+    return C.fill_mean(normalized_ledger(spark, base_dir), [c for c in NUMERIC_LEDGER_COLUMNS if c != "line_no"])
 
 
 def fill_mode(spark: SparkSession, base_dir: str) -> DataFrame:

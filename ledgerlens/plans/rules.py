@@ -190,7 +190,7 @@ def apply_rules(df: DataFrame, rules: list[dict], order_by: list[str] | None = N
 # flag; and an IQR outlier flag.
 LEDGER_TEMPLATES = [
     rule("currency_normalization", "normalization", "currency_cleanup", {"columns": ["amount", "transaction_amount", "value"], "symbols": ["$", "£", "€", "₹", "¥"]}),
-    rule("date_normalization", "normalization", "date_format", {"columns": ["date", "transaction_date"], "output_format": "%Y-%m-%d"}),
+    rule("date_normalization", "normalization", "date_format", {"columns": ["date", "transaction_date", "created_date"], "output_format": "%Y-%m-%d"}),
     rule("transaction_type_normalization", "normalization", "value_mapping", {"mappings": {"transaction_type": {"C": "Credit", "CR": "Credit", "D": "Debit", "DR": "Debit"}}}),
     rule("transaction_summary", "aggregation", "group_by", {"group_by": ["transaction_type", "account"], "aggregations": {"amount": ["sum", "count", "mean"]}}),
     rule("monthly_summary", "aggregation", "time_series", {"date_column": "transaction_date", "value_column": "amount", "frequency": "M", "aggregation": "sum"}),

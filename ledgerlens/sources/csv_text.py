@@ -29,9 +29,9 @@ BOM = "﻿"
 
 
 def _field_pattern(delim: str) -> str:
-    """One field after its delimiter: quoted, unquoted, or empty."""
+    """One field after its delimiter: quoted (with any text up to the next delimiter, or never closed), unquoted, or empty."""
     d = re.escape(delim) if delim != "\t" else "\\t"
-    return f'{d}("(?:[^"]|"")*"|[^{d}"][^{d}]*|)'
+    return f'{d}("[^"]*+(?:""[^"]*+)*+(?:"[^{d}]*+|$)|[^{d}"][^{d}]*+|)'
 
 
 def split_fields(line: Column, delim: str) -> Column:
@@ -40,10 +40,10 @@ def split_fields(line: Column, delim: str) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Remove a field's outer quotes and undouble the quotes inside."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(field, '^"|"$', "")
-    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    """Remove a field's outer quotes and undouble the quotes inside; text after the closing quote stays as it is."""
+    form = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)$'
+    inner = F.replace(F.regexp_extract(field, form, 1), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(inner, F.regexp_extract(field, form, 2))).otherwise(field)
 
 
 def kept_lines(content: Column) -> Column:

@@ -26,7 +26,9 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
-CSV_READ_OPTIONS = {**CSV_OPTIONS, "multiLine": "true", "mode": "FAILFAST"}
+# A field without quotes is null and `""` is an empty string. Spark turns both into null if `nullValue` is
+# empty, so reading names a character for private use instead, which no exported text holds.
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\ue000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 

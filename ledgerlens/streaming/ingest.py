@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerlens.operators.normalize import normalize_ledger
 from ledgerlens.plans import rules as R
-from ledgerlens.sources.tables import LEDGER_SCHEMA
+from ledgerlens.sources.tables import LEDGER_SCHEMA, table_path
 
 # Row-local flags added to every arriving ledger line.
 STREAM_FLAGS = [
@@ -99,12 +99,13 @@ def run_ingest(
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    return spark.read.parquet(sink)
+    return spark.read.schema(normalized_stream(spark, source, rules=rules).schema).parquet(sink)
 
 
 def stream_ingest_ledger(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the ledger files of a landing folder into a flagged Parquet sink."""
+    """Stream the ledger table, one file or a folder of files, into a flagged Parquet sink."""
     from ledgerlens.session import new_output_dir
 
     out = out_dir or new_output_dir(spark, "stream_ingest_ledger")
-    return run_ingest(spark, base_dir, f"{out}/sink", f"{out}/checkpoint", file_glob="ledger_entries*.parquet")
+    # A pattern, since a stream takes a plain path for a folder.
+    return run_ingest(spark, table_path(base_dir, "ledger_entries").replace(".parquet", "[.]parquet"), f"{out}/sink", f"{out}/checkpoint")
