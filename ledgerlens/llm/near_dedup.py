@@ -97,7 +97,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             a, b = (batch.column(i).to_pylist() for i in (2, 3))
-            good = [aligned_similarity(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), threshold) >= threshold for x, y in zip(a, b, strict=True)]
+            good = [aligned_similarity(np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4"), threshold) >= threshold for x, y in zip(a, b, strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     left = texts.select(F.col("key").alias("a"), F.col("shingles").alias("of_a"))
@@ -140,8 +140,9 @@ def near_duplicates(
 
     shared = drawn.join(drawn.groupBy("order", "sketch").count().where("count > 1"), ["order", "sketch"]).drop("count").checkpoint()
 
+    # Half of each hash is enough to align two texts: two of 1,000 shingles are confused in one of 8,000 texts.
     def sequence(texts: list[bytes | None]) -> list[tuple]:
-        return [(shingles(folded_words(x), width).tobytes(),) for x in texts]
+        return [(shingles(folded_words(x), width).astype("<u4").tobytes(),) for x in texts]
 
     wanted = shared.select("key").distinct()
     sequences = map_texts(known.join(wanted, "key", "left_semi"), sequence, "shingles binary", keep=["key"])
@@ -149,9 +150,8 @@ def near_duplicates(
     named = shared.withColumn("class", F.col("key"))
     links, round = None, 0
     while True:
-        # The member with the smallest hash leads a shared sketch for this round. Ranks are the same for a
-        # third of the sketches, so a crowd meets about three leaders and not one for each sketch.
-        member = F.struct(F.xxhash64("key", F.col("order") % 3, F.lit(round)).alias("rank"), "key", "class")
+        # The member with the smallest hash leads a shared sketch for this round.
+        member = F.struct(F.xxhash64("key", "sketch", F.lit(round)).alias("rank"), "key", "class")
         leaders = named.groupBy("order", "sketch").agg(F.min(member).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
         compared = named.join(leaders.where("low != high"), ["order", "sketch"]).where(F.col("class") != F.col("leader.class"))
         pairs = compared.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
