@@ -10,10 +10,12 @@ subsequence of their shingles within a band decides.
 
 Equal texts are folded together first, so a text copied into a third of all
 rows costs as much as one document from there on. Comparing all documents that
-share a sketch would grow with the square of their number. Instead each round
-compares them with one of them, another one for each sketch and round, and
-leaves out sketches whose documents are all of one class by then. Rounds go on
-until one of them links nothing new.
+share a sketch would grow with the square of their number, so each pass
+compares them with one of them, another one for each sketch. The first pass
+groups documents by one sketch; the next ones by two and three at once, which
+parts true copies from texts that only share a common passage. They compare with
+several documents, those first that have found copies already, and leave out
+those of the same class.
 """
 
 from __future__ import annotations
@@ -33,6 +35,10 @@ from ledgerlens.llm.words import folded_words, mixed, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
+#: Passes over the candidates; the n-th one groups them by n sketches at once.
+PASSES = 3
+#: Documents that each group of a later pass is compared with.
+LEADERS = 4
 
 
 def shingles(words: list[bytes], width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -91,6 +97,21 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return common / (total - common)
 
 
+def _proposed(texts: DataFrame, number: int, together: int, leading: int) -> DataFrame:
+    """Pairs (a, b) of each text (key, sketches, class, alone) with the leaders of its groups, unless of one class.
+
+    A group agrees in `together` neighbouring sketches. Its `leading` leaders are
+    drawn by hash, from members that are not alone in their class if there are any.
+    """
+    groups = [F.xxhash64(F.lit(i), *[F.col("sketches")[(i + j) % number] for j in range(together)]) for i in range(number)]
+    members = texts.select("key", "class", "alone", F.explode(F.array(*groups)).alias("group"))
+    drawn = [F.min(F.struct("alone", F.xxhash64("key", "group", F.lit(i)).alias("rank"), "key", "class")) for i in range(leading)]
+    groups = members.groupBy("group").agg(F.array_distinct(F.array(*drawn)).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high"))
+    leaders = groups.where("low != high").select("group", F.explode("leaders").alias("leader"))
+    compared = members.join(leaders, "group").where(F.col("class") != F.col("leader.class"))
+    return compared.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs (a, b) whose shingles (`texts`: key, shingles) align."""
 
@@ -111,14 +132,16 @@ def near_duplicates(
     text: str = "text",
     threshold: float = SIMILARITY,
     width: int = SHINGLE_WORDS,
-    number: int = 12,
+    number: int = 16,
     taken: int = 3,
 ) -> DataFrame:
     """`id`, `class_id` (the smallest id of its class) and `kept` (id = class_id) for every row.
 
     A class is what links of similarity `threshold` or more connect: the share
     of five-word shingles that two documents have in common order. Texts with
-    the same words, apart from case and punctuation, are always linked.
+    the same words, apart from case and punctuation, are always linked. Other
+    links are found by sketches, so a text that resembles a single other one by
+    no more than the threshold can be missed.
 
     Documents without words (null, empty, punctuation only) stand alone, as do
     rows without an id, whose `class_id` is null and which are kept. Repeated
@@ -135,34 +158,24 @@ def near_duplicates(
     known = docs.select(F.col(id).cast("long").alias("key"), F.col(text).alias("text")).where("key is not null")
     sketched = map_texts(known, sketch, "same binary, sketches array<long>", keep=["key"])
     sketched = sketched.where("same is not null").select("document.key", "same", "sketches").checkpoint()
-    texts = sketched.groupBy("same").agg(F.min("key").alias("key"), F.first("sketches").alias("sketches"))
-    drawn = texts.select("key", F.posexplode("sketches").alias("order", "sketch"))
-
-    shared = drawn.join(drawn.groupBy("order", "sketch").count().where("count > 1"), ["order", "sketch"]).drop("count").checkpoint()
+    texts = sketched.groupBy("same").agg(F.min("key").alias("key"), F.first("sketches").alias("sketches")).checkpoint()
 
     # Half of each hash is enough to align two texts: two of 1,000 shingles are confused in one of 8,000 texts.
     def sequence(texts: list[bytes | None]) -> list[tuple]:
         return [(shingles(folded_words(x), width).astype("<u4").tobytes(),) for x in texts]
 
-    wanted = shared.select("key").distinct()
+    pairs = _proposed(texts.withColumns({"class": F.col("key"), "alone": F.lit(True)}), number, 1, 1).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()  # later passes find no others
     sequences = map_texts(known.join(wanted, "key", "left_semi"), sequence, "shingles binary", keep=["key"])
     sequences = sequences.select("document.key", "shingles").groupBy("key").agg(F.first("shingles").alias("shingles")).checkpoint()
-    named = shared.withColumn("class", F.col("key"))
-    links, round = None, 0
-    while True:
-        # The member with the smallest hash leads a shared sketch for this round.
-        member = F.struct(F.xxhash64("key", "sketch", F.lit(round)).alias("rank"), "key", "class")
-        leaders = named.groupBy("order", "sketch").agg(F.min(member).alias("leader"), F.min("class").alias("low"), F.max("class").alias("high"))
-        compared = named.join(leaders.where("low != high"), ["order", "sketch"]).where(F.col("class") != F.col("leader.class"))
-        pairs = compared.select(F.least("key", "leader.key").alias("a"), F.greatest("key", "leader.key").alias("b")).distinct()
-        new = _verified(pairs, sequences, threshold).checkpoint()
-        if links is not None and new.isEmpty():
-            break
-        links, round = (new if links is None else links.union(new)), round + 1
+    links = _verified(pairs, sequences, threshold).checkpoint()
+    classes = components(links)
+    candidates = texts.join(wanted, "key", "left_semi").checkpoint()
+    for together in range(2, PASSES + 1):
+        named = candidates.join(classes, F.col("key") == F.col("node"), "left")
+        named = named.select("key", "sketches", F.coalesce("component", "key").alias("class"), F.isnull("node").alias("alone"))
+        links = links.union(_verified(_proposed(named, number, together, LEADERS), sequences, threshold)).checkpoint()
         classes = components(links)
-        named = shared.join(classes, shared.key == classes.node, "left").select(
-            "order", "sketch", "key", F.coalesce("component", "key").alias("class")
-        )
 
     whole = sketched.select("key", "same").join(texts.select("same", F.col("key").alias("first")), "same")
     whole = whole.join(classes, F.col("first") == F.col("node"), "left").groupBy("key").agg(F.min(F.coalesce("component", "first")).alias("_class"))
