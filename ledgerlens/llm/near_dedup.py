@@ -10,12 +10,12 @@ subsequence of their shingles within a band decides.
 
 Equal texts are folded together first, so a text copied into a third of all
 rows costs as much as one document from there on. Comparing all documents that
-share a sketch would grow with the square of their number, so each pass
-compares them with one of them, another one for each sketch. The first pass
-groups documents by one sketch; the next ones by two and three at once, which
-parts true copies from texts that only share a common passage. They compare with
-several documents, those first that have found copies already, and leave out
-those of the same class.
+share a sketch would grow with the square of their number, so the first pass
+compares them with one of them, another one for each sketch. The second pass
+groups documents by two and by three sketches at once, which parts true copies
+from texts that only share a common passage. They compare with several
+documents, those first that have found copies already, and leave out those of
+the same class.
 """
 
 from __future__ import annotations
@@ -35,9 +35,7 @@ from ledgerlens.llm.words import folded_words, mixed, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Passes over the candidates; the n-th one groups them by n sketches at once.
-PASSES = 3
-#: Documents that each group of a later pass is compared with.
+#: Documents that each group of the second pass is compared with.
 LEADERS = 4
 
 
@@ -97,13 +95,13 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     return common / (total - common)
 
 
-def _proposed(texts: DataFrame, number: int, together: int, leading: int) -> DataFrame:
+def _proposed(texts: DataFrame, number: int, together: tuple[int, ...], leading: int) -> DataFrame:
     """Pairs (a, b) of each text (key, sketches, class, alone) with the leaders of its groups, unless of one class.
 
-    A group agrees in `together` neighbouring sketches. Its `leading` leaders are
+    A group agrees in so many neighbouring sketches as `together` lists. Its `leading` leaders are
     drawn by hash, from members that are not alone in their class if there are any.
     """
-    groups = [F.xxhash64(F.lit(i), *[F.col("sketches")[(i + j) % number] for j in range(together)]) for i in range(number)]
+    groups = [F.xxhash64(F.lit(i), *[F.col("sketches")[(i + j) % number] for j in range(n)]) for n in together for i in range(number)]
     members = texts.select("key", "class", "alone", F.explode(F.array(*groups)).alias("group"))
     drawn = [F.min(F.struct("alone", F.xxhash64("key", "group", F.lit(i)).alias("rank"), "key", "class")) for i in range(leading)]
     groups = members.groupBy("group").agg(F.array_distinct(F.array(*drawn)).alias("leaders"), F.min("class").alias("low"), F.max("class").alias("high"))
@@ -164,18 +162,16 @@ def near_duplicates(
     def sequence(texts: list[bytes | None]) -> list[tuple]:
         return [(shingles(folded_words(x), width).astype("<u4").tobytes(),) for x in texts]
 
-    pairs = _proposed(texts.withColumns({"class": F.col("key"), "alone": F.lit(True)}), number, 1, 1).checkpoint()
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()  # later passes find no others
+    pairs = _proposed(texts.withColumns({"class": F.col("key"), "alone": F.lit(True)}), number, (1,), 1).checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()  # the second pass finds no others
     sequences = map_texts(known.join(wanted, "key", "left_semi"), sequence, "shingles binary", keep=["key"])
     sequences = sequences.select("document.key", "shingles").groupBy("key").agg(F.first("shingles").alias("shingles")).checkpoint()
     links = _verified(pairs, sequences, threshold).checkpoint()
     classes = components(links)
-    candidates = texts.join(wanted, "key", "left_semi").checkpoint()
-    for together in range(2, PASSES + 1):
-        named = candidates.join(classes, F.col("key") == F.col("node"), "left")
-        named = named.select("key", "sketches", F.coalesce("component", "key").alias("class"), F.isnull("node").alias("alone"))
-        links = links.union(_verified(_proposed(named, number, together, LEADERS), sequences, threshold)).checkpoint()
-        classes = components(links)
+    named = texts.join(wanted, "key", "left_semi").join(classes, F.col("key") == F.col("node"), "left")
+    named = named.select("key", "sketches", F.coalesce("component", "key").alias("class"), F.isnull("node").alias("alone"))
+    more = _verified(_proposed(named, number, (2, 3), LEADERS), sequences, threshold)
+    classes = components(classes.toDF("a", "b").union(more))
 
     whole = sketched.select("key", "same").join(texts.select("same", F.col("key").alias("first")), "same")
     whole = whole.join(classes, F.col("first") == F.col("node"), "left").groupBy("key").agg(F.min(F.coalesce("component", "first")).alias("_class"))
