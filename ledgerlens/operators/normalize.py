@@ -147,8 +147,9 @@ def parse_amounts(df: DataFrame, column: str, keep_raw: bool = False) -> DataFra
 
 
 def currency_cleanup(df: DataFrame, columns: list[str], symbols: list[str] | None = None) -> DataFrame:
-    """Delete the given symbols literally (and commas), then parse; failure is null."""
-    exprs = {c: X.parse_amount(_q(c).cast("string"), symbols) for c in columns if c in df.columns}
+    """Delete the given symbols literally (and commas), then parse what is left, as in `$ 5`; failure is null."""
+    deleted = [*(X.CURRENCY_SYMBOLS if symbols is None else symbols), ","]
+    exprs = {c: X.parse_number(X.delete_chars(_q(c).cast("string"), deleted)) for c in columns if c in df.columns}
     return _replace_columns(df, exprs) if exprs else df
 
 

@@ -77,14 +77,19 @@ def value_counts(df: DataFrame, key: str = "file_id") -> DataFrame:
     return cells(df, key, with_kind=True).groupBy(key, "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = None) -> DataFrame:
+def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = None, distinct: bool = True) -> DataFrame:
     """Per (key, column): totals, distinct and null counts and value tests.
 
+    Distinct counts need a shuffle of every distinct value. Without `distinct`
+    they are null, and only one partial result for each (key, column) and task
+    is shuffled.
+
     Columns: total_rows, total_columns, distinct_count, null_count,
     null_percentage, non_null, all_number, all_date, any_currency, kind,
     position.
     """
-    vc = vc if vc is not None else value_counts(df, key)
+    if vc is None:
+        vc = value_counts(df, key) if distinct else cells(df, key, with_kind=True).withColumn("n", F.lit(1))
     ncols = len(profiled_columns(df, key))
     v = F.col("value")
     s = X.strip(v)
@@ -93,7 +98,7 @@ def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = Non
     text = v.isNotNull() & (F.col("kind") == "string")
     stats = vc.groupBy(key, "column_name").agg(
         F.sum("n").alias("total_rows"),
-        F.count(v).alias("distinct_count"),
+        (F.count(v) if distinct else F.lit(None)).alias("distinct_count"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.bool_and(F.when(text, s.rlike(X.NUMBER_PATTERN))).alias("all_number"),
         F.bool_and(F.when(text, X.parse_timestamp(v).isNotNull())).alias("all_date"),

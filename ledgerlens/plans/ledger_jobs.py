@@ -47,18 +47,17 @@ def ingest_ledger(spark: SparkSession, base_dir: str, out_dir: str | None = None
     uploads marked processed and normalized. One processing log row per
     upload is appended. Returns the written normalized ledger.
     """
-    from ledgerlens.plans.catalog import register_upload_profiles
+    from ledgerlens.plans.catalog import describe_columns, register_upload_profiles, upload_profiles
 
     out = out_dir or new_output_dir(spark, "ingest_ledger")
     raw = raw_ledger(spark, base_dir)
-    P.profile_columns(raw).write.mode("overwrite").parquet(f"{out}/profile")
+    describe_columns(raw).write.mode("overwrite").parquet(f"{out}/profile")
     normalized = N.normalize_ledger(raw)
     normalized.write.mode("overwrite").parquet(f"{out}/ledger")
     written = spark.read.schema(normalized.schema).parquet(f"{out}/ledger")
     catalog = read_table(spark, base_dir, "file_uploads")
-    register_upload_profiles(catalog, written, profile=spark.read.parquet(f"{out}/profile")).write.mode("overwrite").parquet(
-        f"{out}/catalog"
-    )
+    profiles = upload_profiles(spark.read.parquet(f"{out}/profile"), P.duplicate_rows(raw))
+    register_upload_profiles(catalog, written, profiles).write.mode("overwrite").parquet(f"{out}/catalog")
     per_upload = written.groupBy("file_id").agg(F.count(F.lit(1)).alias("rows_processed"))
     append_log_rows(
         spark,
