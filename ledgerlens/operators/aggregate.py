@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions import aggregates as G
+from ledgerlens.operators.quantiles import with_medians
+from ledgerlens.session import ensure_checkpoint_dir
 
 LEDGER_ORDER = ["file_id", "line_no", "loaded_at"]
 
@@ -77,12 +79,20 @@ def group_by_multi(
 ) -> DataFrame:
     """Several functions per column in one aggregation, named `<column>_<fn>`."""
     order = _order_key(order_by)
-    exprs = []
+    exprs, medians = {}, {}
     for column, fns in aggregations.items():
         fns = [fns] if isinstance(fns, str) else fns
         G.check_functions(fns)
-        exprs += [G.agg_expr(fn, _q(column), order).alias(f"{column}_{fn}") for fn in fns]
-    return grouped(df, group_by, exprs)
+        for fn in fns:
+            exprs[f"{column}_{fn}"] = G.agg_expr(fn, _q(column), order)
+            if fn == "median":
+                medians[f"{column}_{fn}"] = column
+    out = grouped(df, group_by, [e.alias(n) for n, e in exprs.items() if n not in medians])
+    if medians:
+        ensure_checkpoint_dir(df.sparkSession)
+        values = df.select(*[_q(c) for c in dict.fromkeys([*group_by, *medians.values()])]).checkpoint()
+        out = with_medians(out, values, group_by, {n: _q(c) for n, c in medians.items()})
+    return out.select(*[_q(c) for c in [*group_by, *exprs]])
 
 
 def _calendar_spine(labels: DataFrame, frequency: str, label_col: str) -> DataFrame:
@@ -143,7 +153,12 @@ def resample(
     order = _order_key(order_by)
     dated = df.select(G.period_label(d, frequency).alias(label), *[_q(c) for c in values], *([order.alias("_order")] if order is not None else []))
     ord_col = F.col("_order") if order is not None else None
-    buckets = grouped(dated, [label], [G.agg_expr(aggregation, _q(c), ord_col).alias(f"{c}_{aggregation}") for c in values])
+    if aggregation == "median":  # several passes: parse the dates only once
+        ensure_checkpoint_dir(df.sparkSession)
+        dated = dated.where(_q(label).isNotNull()).checkpoint()
+        buckets = with_medians(dated.select(_q(label)).distinct(), dated, [label], {f"{c}_median": _q(c) for c in values})
+    else:
+        buckets = grouped(dated, [label], [G.agg_expr(aggregation, _q(c), ord_col).alias(f"{c}_{aggregation}") for c in values])
     spine = _calendar_spine(buckets, frequency, label)
     out = spine.join(buckets, on=label, how="left")
     if aggregation in G.EMPTY_BUCKET:

@@ -128,3 +128,49 @@ def exact_quantiles(df: DataFrame, column: Column | str, probs: list[float], acc
         lo, hi = stats[math.floor(pos)], stats[math.ceil(pos)]
         out.append(lo + (pos - math.floor(pos)) * (hi - lo))
     return out
+
+
+def _join_groups(df: DataFrame, groups: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Add the columns of `groups` by equal keys, null keys too."""
+    other = groups.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [df[f"`{k}`"].eqNullSafe(other[f"`_of_{k}`"]) for k in keys]
+    return df.join(other, same, how).drop(*[f"_of_{k}" for k in keys])
+
+
+def with_medians(groups: DataFrame, df: DataFrame, keys: list[str], medians: dict[str, Column | str]) -> DataFrame:
+    """`groups`, one row for each of `df`'s groups, with the median of each named value added."""
+    for name, value in medians.items():
+        groups = _join_groups(groups, group_medians(df, keys, value, name), keys, "left")
+    return groups
+
+
+def group_medians(df: DataFrame, keys: list[str], value: Column | str, name: str, accuracy: int = 10000) -> DataFrame:
+    """`keys` and the exact median (`name`) of each group's non-null values, interpolated as by `median`.
+
+    `median` keeps all distinct values of a group in one task. Here bounded
+    sketches first give two values close to each group's middle. Smaller values
+    are only counted and larger ones dropped, so about a thousandth of a
+    group's distinct values come together, each with its count. Reads `df`
+    twice. Null keys form a group; groups without values have no row.
+    """
+    values = df.select(*[F.col(f"`{k}`") for k in keys], (F.col(value) if isinstance(value, str) else value).cast("double").alias("_x")).where("_x is not null")
+    slack = 5.0 / accuracy
+    near = values.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("_x", [0.5 - slack, 0.5 + slack], accuracy).alias("_near"))
+    low, high = F.col("_near")[0], F.col("_near")[1]
+    counted = _join_groups(values, near, keys, "inner").where(F.col("_x") <= high).groupBy(*keys, "_n", F.when(F.col("_x") >= low, F.col("_x")).alias("_x")).agg(F.count("*").alias("_count"))
+    middle = counted.groupBy(*keys, "_n").agg(
+        F.coalesce(F.sum(F.when(F.isnull("_x"), F.col("_count"))), F.lit(0)).alias("_below"),
+        F.sort_array(F.collect_list(F.when(F.col("_x").isNotNull(), F.struct("_x", "_count")))).alias("_values"),
+    )
+
+    def find(seen: Column, x: Column) -> Column:
+        """Count on, and note the values at the two middle ranks once the count passes them."""
+        upto = seen["upto"] + x["_count"]
+        lower = F.coalesce(seen["lower"], F.when(upto > F.floor((F.col("_n") - 1) / 2), x["_x"]))
+        upper = F.coalesce(seen["upper"], F.when(upto > F.floor(F.col("_n") / 2), x["_x"]))
+        return F.struct(upto.alias("upto"), lower.alias("lower"), upper.alias("upper"))
+
+    none = F.lit(None).cast("double")
+    start = F.struct(F.col("_below").alias("upto"), none.alias("lower"), none.alias("upper"))
+    found = F.aggregate("_values", start, find, lambda seen: 0.5 * seen["lower"] + 0.5 * seen["upper"])
+    return middle.select(*keys, found.alias(name))

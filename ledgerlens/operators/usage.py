@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.expressions import mib
+from ledgerlens.operators.quantiles import with_medians
 
 # Operation names folded together before counting: upload variants become
 # upload, normalization becomes normalize, aggregation becomes aggregate.
@@ -51,13 +52,14 @@ def usage_overview(files: DataFrame) -> DataFrame:
 
 def size_stats(files: DataFrame) -> DataFrame:
     s = mib("file_size")
-    return files.groupBy("user_id").agg(
+    sizes = files.groupBy("user_id").agg(
         F.sum(s).alias("total_mb"),
         F.avg(s).alias("mean_mb"),
-        F.median(s).alias("median_mb"),
         F.max(s).alias("max_mb"),
         F.min(s).alias("min_mb"),
     )
+    sizes = with_medians(sizes, files, ["user_id"], {"median_mb": s})
+    return sizes.select("user_id", "total_mb", "mean_mb", "median_mb", "max_mb", "min_mb")
 
 
 def file_type_distribution(files: DataFrame) -> DataFrame:
@@ -98,19 +100,21 @@ def operation_stats(logs: DataFrame) -> DataFrame:
     tn = F.when(t != 0, t)
     rn = F.when(r != 0, r)
     st = F.col("operation_status")
-    return logs.groupBy("user_id").agg(
+    stats = logs.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_operations"),
         F.count_if(st == "success").alias("successful"),
         F.count_if(st.isin(*FAILED_STATUSES)).alias("failed"),
         (F.count_if(st == "success") * F.lit(100.0) / F.count(F.lit(1))).alias("success_rate_percent"),
         F.avg(tn).alias("avg_time_ms"),
-        F.median(tn).alias("median_time_ms"),
         F.min(tn).alias("min_time_ms"),
         F.max(tn).alias("max_time_ms"),
         F.coalesce(F.sum(rn), F.lit(0)).cast("bigint").alias("total_rows"),
         F.avg(rn).alias("avg_rows"),
         F.max(rn).alias("max_rows"),
     )
+    rates = ["total_operations", "successful", "failed", "success_rate_percent", "avg_time_ms", "median_time_ms"]
+    others = ["min_time_ms", "max_time_ms", "total_rows", "avg_rows", "max_rows"]
+    return with_medians(stats, logs, ["user_id"], {"median_time_ms": tn}).select("user_id", *rates, *others)
 
 
 def throughput(logs: DataFrame) -> DataFrame:
