@@ -16,6 +16,11 @@ groups documents by two and by three sketches at once, which parts true copies
 from texts that only share a common passage. They compare with several
 documents, those first that have found copies already, and leave out those of
 the same class.
+
+What is then still apart gets an exact search. Two texts as similar as asked
+must share one of their rarest shingles, so candidates that share one are
+compared until each two of them are of one class or have been aligned. More and
+more of them lead the comparisons, since most texts meet a copy early.
 """
 
 from __future__ import annotations
@@ -37,6 +42,10 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Documents that each group of the second pass is compared with.
 LEADERS = 4
+#: How many times more documents lead each further step of the exact search.
+GROWTH = 16
+#: Documents (about) and shingles (at most) that tell which shingles are common. This sets the work, not the result.
+SAMPLE_DOCUMENTS, COMMON_SHINGLES = 4_000, 200_000
 
 
 def shingles(words: list[bytes], width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -124,6 +133,60 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
+def _rarest(texts: DataFrame, share: float, common: np.ndarray, counts: np.ndarray) -> DataFrame:
+    """`key`, `size`, `place` and `shingle` for the rarest shingles of each text: `share` of them and one more.
+
+    All texts order their shingles alike, by the `counts` of the `common` ones (sorted) and then by hash.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for key, packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                own = np.frombuffer(packed, "<u4")
+                seen = np.zeros(len(own), np.int64)
+                if len(common):
+                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
+                    seen = np.where(common[at] == own, counts[at], 0)
+                first = own[np.lexsort((own, seen))][: int(share * len(own) + 1e-9) + 1].astype(np.int64)
+                columns = [np.full(len(first), key), np.full(len(first), len(own)), np.arange(len(first)), first]
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "size", "place", "shingle"])
+
+    return texts.select("key", "shingles").mapInArrow(run, "key long, size long, place long, shingle long")
+
+
+def _all_linked(texts: DataFrame, classes: DataFrame, threshold: float) -> DataFrame:
+    """`classes` (node, component) joined by every link among `texts` (key, shingles) that is still missing."""
+
+    def named(rows: DataFrame) -> DataFrame:
+        return rows.join(classes, F.col("key") == F.col("node"), "left").withColumn("class", F.coalesce("component", "key")).drop("node", "component")
+
+    none = np.empty(0, np.int64)
+    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(max(1, texts.count() // SAMPLE_DOCUMENTS))) == 0)
+    common = _rarest(sample, 1.0, none, none).groupBy("shingle").count().where("count > 1")
+    common = common.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).orderBy("shingle").toArrow()
+    rare = _rarest(texts, 1 - threshold, *(column.to_numpy() for column in common.columns)).checkpoint()
+
+    groups = named(rare).groupBy("shingle").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
+    rank = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("members")
+    apart = rare.join(groups.where("low != high").select("shingle", "members"), "shingle").withColumn("rank", rank).checkpoint()
+    largest = apart.agg(F.max("members")).first()[0] or 0
+    low, high = 0, GROWTH
+    while low < largest:
+        members = named(apart)
+        leaders = members.where((F.col("rank") >= low) & (F.col("rank") < high))
+        leaders = leaders.select("shingle", *[F.col(c).alias(f"leading_{c}") for c in ("key", "size", "place", "class")])
+        # If this is the first shingle that two texts share, they share no more than what follows in either.
+        left = F.least(F.col("size") - F.col("place"), F.col("leading_size") - F.col("leading_place"))
+        enough = left >= (F.col("size") + F.col("leading_size")) * (threshold / (1 + threshold)) - 1e-6
+        met = members.join(leaders, "shingle").where((F.col("class") != F.col("leading_class")) & enough)
+        pairs = met.select(F.least("key", "leading_key").alias("a"), F.greatest("key", "leading_key").alias("b")).distinct()
+        links = _verified(pairs, texts, threshold).checkpoint()
+        if not links.isEmpty():
+            classes = components(classes.toDF("a", "b").union(links))
+        low, high = high, high * GROWTH
+    return classes
+
+
 def near_duplicates(
     docs: DataFrame,
     id: str = "doc_id",
@@ -138,8 +201,9 @@ def near_duplicates(
     A class is what links of similarity `threshold` or more connect: the share
     of five-word shingles that two documents have in common order. Texts with
     the same words, apart from case and punctuation, are always linked. Other
-    links are found by sketches, so a text that resembles a single other one by
-    no more than the threshold can be missed.
+    links are sought among the texts that agree with any other one in a sketch,
+    and all of those are found. A text that resembles a single other one by no
+    more than the threshold agrees with it in none about once in 100,000 times.
 
     Documents without words (null, empty, punctuation only) stand alone, as do
     rows without an id, whose `class_id` is null and which are kept. Repeated
@@ -171,7 +235,7 @@ def near_duplicates(
     named = texts.join(wanted, "key", "left_semi").join(classes, F.col("key") == F.col("node"), "left")
     named = named.select("key", "sketches", F.coalesce("component", "key").alias("class"), F.isnull("node").alias("alone"))
     more = _verified(_proposed(named, number, (2, 3), LEADERS), sequences, threshold)
-    classes = components(classes.toDF("a", "b").union(more))
+    classes = _all_linked(sequences, components(classes.toDF("a", "b").union(more)), threshold)
 
     whole = sketched.select("key", "same").join(texts.select("same", F.col("key").alias("first")), "same")
     whole = whole.join(classes, F.col("first") == F.col("node"), "left").groupBy("key").agg(F.min(F.coalesce("component", "first")).alias("_class"))
