@@ -1,7 +1,7 @@
 """Score texts for toxicity by their nearest labelled examples.
 
-Examples and documents are TF-IDF vectors over the words that tell toxic from
-other examples. The examples lie in an inverted index whose postings are cut
+Examples and documents are TF-IDF vectors over all words that tell toxic from
+other examples; the many others would drown them. The examples lie in an inverted index whose postings are cut
 into blocks with their largest weights: blocks are searched in the order of the
 best cosine they could hold, until none can beat the neighbours found, so the
 neighbours are exact. Their votes, weighted by cosine, are turned into a
@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.rows import map_texts
 from ledgerlens.llm.words import folded_words
 
-#: The most labelled documents that become examples, and the most words of the vectors.
-MAX_EXAMPLES, MAX_WORDS = 20_000, 200
+#: The most labelled documents that become examples.
+MAX_EXAMPLES = 20_000
 #: Examples that calibrate the votes, at most.
 MAX_CALIBRATED = 2_000
 NEIGHBOURS, BLOCK = 15, 64
@@ -37,18 +37,22 @@ def _vector(words: list[bytes], vocabulary: dict[bytes, int], idf: np.ndarray) -
 
 
 def block_index(vectors: list[tuple[np.ndarray, np.ndarray]], words: int) -> dict:
-    """Postings by word, where each block of examples starts in them, and each block's largest weight."""
+    """Postings by word, cut into cells of one block of examples each.
+
+    Only cells with postings are kept: their numbers (word times blocks plus
+    block), where they start, their largest weights, and each word's first cell.
+    """
     blocks = -(-len(vectors) // BLOCK)
     word = np.concatenate([v[0] for v in vectors]) if vectors else np.empty(0, np.int64)
     example = np.repeat(np.arange(len(vectors)), [len(v[0]) for v in vectors])
     weight = np.concatenate([v[1] for v in vectors]) if vectors else np.empty(0)
     order = np.lexsort((example, word))
     word, example, weight = word[order], example[order], weight[order]
-    cell = word * blocks + example // BLOCK
-    largest = np.zeros(words * blocks)
-    np.maximum.at(largest, cell, weight)
-    starts = np.searchsorted(cell, np.arange(words * blocks + 1))
-    return {"example": example, "weight": weight, "starts": starts, "largest": largest.reshape(words, blocks), "blocks": blocks}
+    cells, starts = np.unique(word * blocks + example // BLOCK, return_index=True)
+    largest = np.maximum.reduceat(weight, starts) if len(cells) else weight
+    first = np.searchsorted(cells, np.arange(words + 1) * blocks)
+    starts = np.append(starts, len(word))
+    return {"example": example, "weight": weight, "cells": cells, "starts": starts, "largest": largest, "first": first, "blocks": blocks}
 
 
 def nearest(index: dict, numbers: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +60,18 @@ def nearest(index: dict, numbers: np.ndarray, weights: np.ndarray, k: int, witho
     best, cosines = np.empty(0, np.int64), np.empty(0)
     if not len(numbers) or not index["blocks"]:
         return best, cosines
-    bounds = weights @ index["largest"][numbers]
+    cells, starts, blocks = index["cells"], index["starts"], index["blocks"]
+    bounds = np.zeros(blocks)
+    for low, high, weight in zip(index["first"][numbers].tolist(), index["first"][numbers + 1].tolist(), weights.tolist(), strict=True):
+        bounds[cells[low:high] % blocks] += weight * index["largest"][low:high]
     for block in np.argsort(-bounds, kind="stable").tolist():
         if bounds[block] <= (cosines[-1] if len(cosines) == k else 0):
             break
         found = np.zeros(BLOCK)
-        for number, weight in zip(numbers.tolist(), weights.tolist(), strict=True):
-            low, high = index["starts"][[number * index["blocks"] + block, number * index["blocks"] + block + 1]]
+        wanted = numbers * blocks + block
+        at = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+        held = cells[at] == wanted
+        for low, high, weight in zip(starts[at[held]].tolist(), starts[at[held] + 1].tolist(), weights[held].tolist(), strict=True):
             found[index["example"][low:high] - block * BLOCK] += weight * index["weight"][low:high]
         if block == without // BLOCK:
             found[without % BLOCK] = 0
@@ -114,7 +123,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: s
     surprise = 2 * (part(t, n * rate) + part(n - t, n * (1 - rate)))
     told = counts.select("word", "n", surprise.alias("surprise"))
     by_chance = 2 * math.log(max(2, counts.count()))
-    top = told.where(F.col("surprise") > by_chance).orderBy(F.desc("surprise"), "word").limit(MAX_WORDS).toArrow().to_pylist() if 0 < toxic < total else []
+    top = told.where(F.col("surprise") > by_chance).orderBy(F.desc("surprise"), "word").toArrow().to_pylist() if 0 < toxic < total else []
     vocabulary = {x["word"].encode(): i for i, x in enumerate(top)}
     idf = np.array([math.log((total + 1) / (x["n"] + 1)) + 1 for x in top])
 
