@@ -32,6 +32,28 @@ NOTICES = {
     "cc-by-sa": "Licensed under CC BY-SA 4.0",
 }
 
+#: Further clauses of license notices and usual short lines, each found by itself.
+CLAUSES = [
+    ("mit", "to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"),
+    ("mit", "Released under the MIT License"),
+    ("apache", "http://www.apache.org/licenses/LICENSE-2.0"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied"),
+    ("gpl", "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version"),
+    ("gpl", "You should have received a copy of the GNU General Public License along with this program"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer"),
+    ("bsd", "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("bsd", "BSD 3-Clause License"),
+    ("bsd", "BSD 2-Clause License"),
+    ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/"),
+    ("mpl", "Mozilla Public License 2"),
+    ("mpl", "Mozilla Public License, Version"),
+    ("cc-by", "Licensed under CC BY 4.0"),
+    ("cc-by-nc", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
+    ("cc-by-sa", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
+]
+
 #: Words in a run, for phrases and for notices.
 PHRASE_RUN, NOTICE_RUN = 2, 4
 #: The part of a notice's runs that must be found, and how far apart diagonals of one copy can be.
@@ -47,7 +69,7 @@ def _hashes(tokens: np.ndarray, run: int) -> np.ndarray:
 def _known_runs() -> list[tuple]:
     """(hash, text number, label, exact, runs in the text, place of the run in it)"""
     known = [(_EVERY_DOCUMENT, -1, None, False, 1, 0)]
-    texts = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for label, text in NOTICES.items()]
+    texts = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for label, text in [*NOTICES.items(), *CLAUSES]]
     for number, (text, label, exact) in enumerate(texts):
         hashes = _hashes(word_hashes(folded_words(text.encode())), PHRASE_RUN if exact else NOTICE_RUN).tolist()
         known += [(h, number, label, exact, len(hashes), place) for place, h in enumerate(hashes)]
