@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from ledgerlens.llm.decontamination import find_benchmark_text
 from ledgerlens.llm.embedding_dedup import near_vectors
 from ledgerlens.llm.language_id import identify_language, learn_profiles
 from ledgerlens.llm.license_scan import scan_licenses
+from ledgerlens.llm.manifest import build_manifest, digest, fold
 from ledgerlens.llm.near_dedup import near_duplicates
+from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
 from ledgerlens.llm.personal_data import find_personal_data, fit_proposals, span_list
+from ledgerlens.llm.resampling import resample_to_target
 from ledgerlens.llm.source_mixing import mix_sources, text_form
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.llm.url_filter import judge_urls
@@ -136,3 +141,43 @@ def mix(docs: DataFrame) -> DataFrame:
     kinds = {"source": F.col("source"), "lang": F.col("lang"), "form": text_form(F.col("text"))}
     words = F.when(F.length(F.trim("text")) > 0, F.size(F.split(F.trim("text"), "\\s+")))
     return mix_sources(docs, kinds, words)
+
+
+def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Is every document the one that the manifest lists?
+
+    Half of the documents are presented without their line breaks, as a careless
+    copy would hand them on; only those that had none still follow from the root.
+    """
+    docs = read_table(spark, base_dir, "documents")
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    presented = F.when(_remainder(2) == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", digest(*fields, F.col("text")).alias("leaf"), digest(*fields, presented).alias("presented"))
+    found = build_manifest(leaves, "source", "leaf", ["doc_id"])
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step.left, step.right)), "")
+    return found.select(
+        "document.doc_id",
+        "document.leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        fold(F.col("document.presented"), F.col("proof")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def resample_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which tenth of the documents reads most like the evaluation items?"""
+    drawn = resample_to_target(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), keep=["doc_id"])
+    return drawn.select("document.doc_id", "n_features", "weight", "score", "rank")
+
+
+def pack_into_sequences(spark: SparkSession, base_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Where does each piece of a document stand in sequences of 1,024 tokens?
+
+    `tokenizers` is the folder of vocabularies, by default the one that TOKENIZER_DIR names.
+    """
+    vocabulary = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    packed = pack_documents(read_table(spark, base_dir, "documents"), vocabulary, keep=["doc_id"])
+    return packed.select(
+        "document.doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
