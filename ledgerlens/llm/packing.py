@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -36,20 +37,40 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 END_OF_TEXT = "<|endoftext|>"
 
 
+#: White space that the splitting pattern would track back through step by step, more of it than it can.
+_LONG_SPACE = re.compile(r"[^\S\x1c-\x1f]{50000,}")
+
+
+class Encoder:
+    """Token ids of texts by a file of byte-pair ranks; the end-of-text mark has the next free id."""
+
+    def __init__(self, path: str):
+        with open(path, "rb") as file:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+        self.words = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+        self.one_piece = tiktoken.Encoding("one piece", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(self, text: str) -> list[int]:
+        ids, at = [], 0
+        for space in _LONG_SPACE.finditer(text):
+            # White space before a word is one piece, but for its last character, which goes with the word.
+            end = space.end() - (space.end() < len(text))
+            ids += self.words.encode(text[at : space.start()], allowed_special="all") + self.one_piece.encode_ordinary(text[space.start() : end])
+            at = end
+        return ids + self.words.encode(text[at:], allowed_special="all")
+
+
 @cache
-def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level vocabulary from a file of ranks; the end-of-text mark gets the next free id."""
-    with open(path, "rb") as file:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
+def load_encoder(path: str) -> Encoder:
+    return Encoder(path)
 
 
 def token_ids(docs: DataFrame, vocabulary: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
     """`document` (its columns, or those in `keep`) and `ids`: its tokens as little-endian 32-bit integers, then id 0."""
 
     def encode(texts: list[bytes | None]) -> list[tuple]:
-        encoding = load_encoding(vocabulary)
-        found = (encoding.encode((text or b"").decode(), allowed_special="all") for text in texts)
+        encoder = load_encoder(vocabulary)
+        found = (encoder.encode((text or b"").decode()) for text in texts)
         return [(np.array([*ids, 0], "<u4").tobytes(),) for ids in found]
 
     return map_texts(docs, encode, "ids binary", text, keep)

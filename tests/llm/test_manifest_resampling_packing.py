@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from ledgerlens.llm import jobs
 from ledgerlens.llm.manifest import build_manifest, digest, fold
-from ledgerlens.llm.packing import Plan, find_patterns, load_encoding, pack_documents
+from ledgerlens.llm.packing import Plan, find_patterns, load_encoder, pack_documents
 from ledgerlens.llm.ranking import number_rows
 from ledgerlens.llm.resampling import batch_features, resample_to_target
 
@@ -185,8 +185,8 @@ def test_packed_documents_come_back_whole(spark, collection, nothing):
 def test_both_tokenizer_libraries_agree():
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    encoding = load_encoding(os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    encoder = load_encoder(os.path.join(folder, "byte_bpe_50k.tiktoken"))
     characters = [chr(c) for c in range(0x3100) if not 0xD800 <= c < 0xE000]
-    texts = [f"a{c}b {c} {c}{c}1{c}" for c in characters] + ["  \n\n x", "a <|endoftext|> b", " " * 5000 + "x", "a" * 5000, "it's we'LL"]
+    texts = [f"a{c}b {c} {c}{c}1{c}" for c in characters] + ["  \n\n x", "a <|endoftext|> b", " " * 60000 + "x", "a" * 5000, "\n " * 40000, "b" + "\t" * 60000 + "x  y", "it's we'LL"]
     for text in texts:
-        assert encoding.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+        assert encoder.encode(text) == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
