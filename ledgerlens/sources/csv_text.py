@@ -108,16 +108,30 @@ def _tokenize(line: Column, delim: Column) -> Column:
     return out
 
 
+def _distinct_names(header: Column) -> Column:
+    """Number repeated names (`k`, `k.1`, `k.2`), passing over numbers that the header itself uses."""
+
+    def step(done, name):
+        numbered = F.transform(F.sequence(F.lit(1), F.size(header)), lambda n: F.concat(name, F.lit("."), n.cast("string")))
+        free = F.filter(numbered, lambda x: ~F.array_contains(done, x) & ~F.array_contains(header, x))
+        return F.concat(done, F.array(F.when(F.array_contains(done, name), F.get(free, F.lit(0))).otherwise(name)))
+
+    renamed = F.aggregate(header, F.array().cast("array<string>"), step)
+    return F.when(F.size(F.array_distinct(header)) < F.size(header), renamed).otherwise(header)
+
+
 def parse_uploads(uploads: DataFrame) -> DataFrame:
     """Per upload: delimiter, header names and tokenized data lines.
 
     Columns: file_id, delimiter, header (array), rows (array of
     struct<row_number, fields, line>). Everything happens inside the
     upload's row (an upload is at most one admitted file), so no shuffle
-    is needed. Uploads without a delimiter have null header and rows.
+    is needed. An upload whose header no candidate splits has one column and
+    is read with a comma; repeated names are numbered. Uploads without a line
+    have null header and rows.
     """
-    chosen = _choose(_with_lines(uploads))
-    header = _tokenize(F.try_element_at(F.col("_lines"), F.lit(1)), F.col("delimiter"))
+    chosen = _choose(_with_lines(uploads)).withColumn("delimiter", F.coalesce("delimiter", F.when(F.size("_lines") > 0, F.lit(","))))
+    header = _distinct_names(_tokenize(F.try_element_at(F.col("_lines"), F.lit(1)), F.col("delimiter")))
     data = F.slice(F.col("_lines"), 2, F.greatest(F.size("_lines"), F.lit(1)))
     rows = F.transform(
         data,

@@ -38,10 +38,10 @@ def brute_csv(content):
         score = sum(1 for ln in lines[1:] if len(_fields(ln, d)) == hc)
         if best is None or score > best[0]:
             best = (score, d)
-    if best is None:
-        return None, []
-    d = best[1]
-    header = _fields(lines[0], d)
+    d = best[1] if best else ","
+    header = []
+    for name in _fields(lines[0], d):
+        header.append(name if name not in header else next(x for i in range(1, 99) if (x := f"{name}.{i}") not in header + _fields(lines[0], d)))
     cells = []
     for n, ln in enumerate(lines[1:], start=1):
         f = _fields(ln, d)
@@ -62,7 +62,7 @@ def test_csv_cells_match_python_csv(spark, folder):
     delims = {r.file_id: r.delimiter for r in CT.detect_csv_delimiter(uploads).collect()}
     for fid, content in _table(folder, "csv_uploads")[["file_id", "content"]].itertuples(index=False):
         d, cells = brute_csv(content)
-        assert delims[fid] == d, fid
+        assert (delims[fid] or ",") == d, fid
         assert sorted(got.get(fid, []), key=repr) == sorted(cells, key=repr), fid
 
 
@@ -73,9 +73,10 @@ def test_csv_edge_cases(spark):
         ("b", "a|b\n1|NA\n"),
         ("c", "single\n1\n"),
         ("d", ""),
+        ("e", "k,k.1,k,v,k\n1,2,3,4,5\n"),
     ]
     df = spark.createDataFrame(rows, "file_id string, content string")
-    assert {r.file_id: r.delimiter for r in CT.detect_csv_delimiter(df).collect()} == {"a": ",", "b": "|", "c": None, "d": None}
+    assert {r.file_id: r.delimiter for r in CT.detect_csv_delimiter(df).collect()} == {"a": ",", "b": "|", "c": None, "d": None, "e": ","}
     parsed = CT.parse_uploads(df)
     cells = sorted((r.file_id, r.row_number, r.column_name, r.value) for r in CT.cells(parsed).collect())
     assert cells == [
@@ -87,6 +88,12 @@ def test_csv_edge_cases(spark):
         ("a", 3, "y;z", None),
         ("b", 1, "a", "1"),
         ("b", 1, "b", None),
+        ("c", 1, "single", "1"),
+        ("e", 1, "k", "1"),
+        ("e", 1, "k.1", "2"),
+        ("e", 1, "k.2", "3"),
+        ("e", 1, "k.3", "5"),
+        ("e", 1, "v", "4"),
     ]
     assert [(r.file_id, r.row_number, r.line) for r in CT.quarantine(parsed).collect()] == [("a", 4, "1,2,3")]
 
