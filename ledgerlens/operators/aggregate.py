@@ -95,21 +95,22 @@ def group_by_multi(
     return out.select(*[_q(c) for c in [*group_by, *exprs]])
 
 
-def _calendar_spine(labels: DataFrame, frequency: str, label_col: str) -> DataFrame:
-    """Every bucket label from the first to the last one present.
-
-    The spine is generated from a single min/max row, stepping over bucket
-    starts (month ends do not step evenly), so its size follows the calendar
-    span and not the data.
+def fill_gaps(buckets: DataFrame, start: str, step: str, fill: dict[str, object]) -> DataFrame:
+    """Add the missing buckets between the first and the last one.
+
+    `buckets` has one row per bucket with its `start`; `step` is the interval from
+    one start to the next. Added rows hold the values of `fill`, or null. Every
+    row brings the empty buckets that follow it, so the rows behind the buckets
+    are read once. One task orders the buckets, whose number follows the calendar
+    and not the data.
     """
-    bounds = labels.agg(
-        G.period_start(F.min(label_col), frequency).alias("lo"),
-        G.period_start(F.max(label_col), frequency).alias("hi"),
-    )
-    starts = bounds.select(
-        F.explode(F.sequence("lo", "hi", F.expr(f"INTERVAL {G.period_step(frequency)}"))).alias("s")
-    )
-    return starts.select(G.period_label(F.col("s"), frequency).alias(label_col))
+    after = F.lead(start).over(Window.partitionBy(F.lit(0)).orderBy(start)) - F.expr(f"INTERVAL {step}")
+    last = F.coalesce(after, F.col(start)).cast(buckets.schema[start].dataType)
+    spread = buckets.where(_q(start).isNotNull()).withColumn("_last", last)
+    spread = spread.select("*", F.explode(F.sequence(_q(start), F.col("_last"), F.expr(f"INTERVAL {step}"))).alias("_start"))
+    own = F.col("_start") == _q(start)
+    values = [F.when(own, _q(c)).otherwise(F.lit(fill.get(c))).alias(c) for c in buckets.columns if c != start]
+    return spread.select(F.col("_start").alias(start), *values)
 
 
 def date_of(df: DataFrame, column: str, iso_text: bool = False) -> Column:
@@ -159,25 +160,25 @@ def resample(
         buckets = with_medians(dated.select(_q(label)).distinct(), dated, [label], {f"{c}_median": _q(c) for c in values})
     else:
         buckets = grouped(dated, [label], [G.agg_expr(aggregation, _q(c), ord_col).alias(f"{c}_{aggregation}") for c in values])
-    spine = _calendar_spine(buckets, frequency, label)
-    out = spine.join(buckets, on=label, how="left")
-    if aggregation in G.EMPTY_BUCKET:
-        fill = G.EMPTY_BUCKET[aggregation]
-        out = out.select(label, *[F.coalesce(F.col(f"{c}_{aggregation}"), F.lit(fill)).alias(f"{c}_{aggregation}") for c in values])
-    return out
+    starts = buckets.withColumn(label, G.period_start(_q(label), frequency))
+    fill = {c: G.EMPTY_BUCKET.get(aggregation) for c in starts.columns if c != label}
+    return fill_gaps(starts, label, G.period_step(frequency), fill).withColumn(label, G.period_label(_q(label), frequency))
+
+
+def resample_instants(df: DataFrame, ts_column: str, minutes: int, values: dict[str, Column], fill: dict[str, object]) -> DataFrame:
+    """Aggregates per `minutes` minutes of the day (a divisor of 60), labeled `bucket_start`, with every gap filled."""
+    if minutes < 1 or 60 % minutes:
+        raise ValueError(f"{minutes} minutes do not divide an hour")
+    t = _q(ts_column)
+    start = F.date_trunc("hour", t).cast("timestamp_ntz") + F.make_interval(mins=F.floor(F.minute(t) / minutes).cast("int") * minutes)
+    buckets = df.where(t.isNotNull()).groupBy(start.alias("bucket_start")).agg(*[value.alias(name) for name, value in values.items()])
+    return fill_gaps(buckets, "bucket_start", f"{minutes} minutes", fill)
 
 
 def hourly_counts(df: DataFrame, ts_column: str, count_name: str) -> DataFrame:
     """Rows per hour, labeled by the hour's start, every hour between filled."""
-    hour = F.date_trunc("hour", _q(ts_column)).cast("timestamp_ntz")
-    counts = df.select(hour.alias("hour_start")).filter(F.col("hour_start").isNotNull()).groupBy("hour_start").agg(
-        F.count(F.lit(1)).alias(count_name)
-    )
-    bounds = counts.agg(F.min("hour_start").alias("lo"), F.max("hour_start").alias("hi"))
-    spine = bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_start"))
-    return spine.join(counts, "hour_start", "left").select(
-        "hour_start", F.coalesce(F.col(count_name), F.lit(0)).cast("bigint").alias(count_name)
-    )
+    counts = resample_instants(df, ts_column, 60, {count_name: F.count("*")}, {count_name: 0})
+    return counts.withColumnRenamed("bucket_start", "hour_start")
 
 
 def pivot(

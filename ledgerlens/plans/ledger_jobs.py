@@ -132,6 +132,12 @@ def _resample(spark, base_dir, frequency, aggregation, extra=None):
     )
 
 
+def resample_quarter_hours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much money arrives in each quarter of an hour?"""
+    total = F.round(F.coalesce(F.sum("amount"), F.lit(0.0)), 6)
+    return A.resample_instants(normalized_ledger(spark, base_dir), "loaded_at", 15, {"amount_sum": total}, {"amount_sum": 0.0})
+
+
 def resample_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
     return _resample(spark, base_dir, "M", "sum")
 
