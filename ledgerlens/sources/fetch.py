@@ -1,155 +1,109 @@
-"""Fetching API responses and remote files for a table of requests.
-
-Requests are rows; the calls run on executors inside `mapInPandas`, so
-many endpoints are fetched in parallel and nothing passes through the
-driver. GET requests carry their params in the query string; other
-methods send `data` as a JSON body. A non-200 status or a transport error
-is kept as a row with its error text. Responses should be saved (see the
-callers) before reuse, since a retried task calls the endpoint again.
+"""Call web addresses for a table of requests, in parallel on the executors.
+
+A GET carries its params in the query string, any other method sends `data` as a
+JSON body. Every answer is kept in a file of its own as soon as it is there. A
+task that Spark runs again, because an executor was lost, finds the answers of
+its first run and doesn't send those requests twice.
 """
 
 from __future__ import annotations
 
+import json
 import sys
+import time
+import urllib.error
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.sources import workbooks
+
 # Functions of this module run inside Python workers; send them by value.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-FETCH_SCHEMA = "request_id bigint, url string, status_code int, content binary, body string, error string"
+#: (method, url, headers, body, seconds to wait) -> (status, content). Raises OSError when there is no answer.
+Transport = Callable[[str, str, dict[str, str], bytes | None, float], tuple[int, bytes]]
 
+RESPONSE_SCHEMA = "request_id bigint, url string, status_code int, content binary, error string"
 
-def _call(url: str, method: str, headers: dict | None, params: dict | None, data: str | None, timeout: float):
-    import json
-    import urllib.error
-    import urllib.parse
-    import urllib.request
 
-    method = (method or "GET").upper()
-    if method == "GET" and params:
-        sep = "&" if urllib.parse.urlparse(url).query else "?"
-        url = url + sep + urllib.parse.urlencode(params)
-    body = None
-    hdrs = dict(headers or {})
-    if method != "GET":
-        payload = data if data is not None else "{}"
-        try:
-            payload = json.dumps(json.loads(payload))
-        except ValueError:
-            pass
-        body = payload.encode("utf-8")
-        hdrs.setdefault("Content-Type", "application/json")
-    req = urllib.request.Request(url, data=body, headers=hdrs, method=method)
+def call_url(method: str, url: str, headers: dict[str, str], body: bytes | None, timeout: float) -> tuple[int, bytes]:
+    request = urllib.request.Request(url, data=body, headers=headers, method=method)
     try:
-        with urllib.request.urlopen(req, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            content = resp.read()
-        return status, content, None
-    except urllib.error.HTTPError as err:
-        return err.code, err.read(), f"HTTP {err.code}"
-    except Exception as err:
-        return None, None, f"{type(err).__name__}: {err}"
+        with urllib.request.urlopen(request, timeout=timeout) as answer:
+            return answer.status or 200, answer.read()
+    except urllib.error.HTTPError as error:
+        return error.code, error.read()
 
 
-def fetch_requests(requests: DataFrame, timeout: float = 30.0) -> DataFrame:
-    """Call every request; columns request_id, url, method, headers, params, data.
+def prepare(method: str | None, url: str, headers: dict | None, params: dict | None, data: str | None) -> tuple[str, str, dict, bytes | None]:
+    """What to send: method, full address, headers and body."""
+    method, headers = (method or "GET").upper(), dict(headers or {})
+    if method == "GET":
+        given = {name: value for name, value in (params or {}).items() if value is not None}
+        separator = "&" if urllib.parse.urlsplit(url).query else "?"
+        return method, url + separator + urllib.parse.urlencode(given) if given else url, headers, None
+    if not any(name.lower() == "content-type" for name in headers):
+        headers["Content-Type"] = "application/json"
+    return method, url, headers, ("{}" if data is None else data).encode()
 
-    Returns request_id, url, status_code, content (bytes), body (text) and
-    error (null on a 200 response).
-    """
-    cols = requests.select(
-        F.col("request_id").cast("bigint"),
-        "url",
-        F.coalesce(F.col("method"), F.lit("GET")).alias("method"),
-        (F.col("headers") if "headers" in requests.columns else F.lit(None)).cast("map<string,string>").alias("headers"),
-        (F.col("params") if "params" in requests.columns else F.lit(None)).cast("map<string,string>").alias("params"),
-        (F.col("data") if "data" in requests.columns else F.lit(None)).cast("string").alias("data"),
-    )
-
-    def run(batches):
-        for pdf in batches:
-            out = {"request_id": [], "url": [], "status_code": [], "content": [], "body": [], "error": []}
-            for r in pdf.itertuples(index=False):
-                headers = dict(r.headers) if r.headers is not None else None
-                params = dict(r.params) if r.params is not None else None
-                status, content, error = _call(r.url, r.method, headers, params, r.data, timeout)
-                if error is None and status != 200:
-                    error = f"HTTP {status}"
-                out["request_id"].append(r.request_id)
-                out["url"].append(r.url)
-                out["status_code"].append(status)
-                out["content"].append(content)
-                out["body"].append(content.decode("utf-8", errors="replace") if content is not None else None)
-                out["error"].append(error)
-            yield pd.DataFrame(out)
-
-    return cols.mapInPandas(run, FETCH_SCHEMA)
-
-
-def responses_as_payloads(responses: DataFrame) -> DataFrame:
-    """Shape responses like the stored payload table, for the JSON parser."""
-    return responses.select(
-        F.col("request_id").alias("payload_id"),
-        F.lit(None).cast("string").alias("file_id"),
-        F.col("url").alias("request_url"),
-        F.coalesce(F.col("status_code"), F.lit(0)).alias("status_code"),
-        "body",
-    )
-
-
-def read_fetched_files(responses: DataFrame) -> DataFrame:
-    """Read each downloaded file by its detected format into long rows.
-
-    Format comes from the URL extension, then from whether the body is
-    valid JSON, defaulting to CSV. Returns (request_id, url, format,
-    row_number, column_name, value), all values as text.
+
+def _may_repeat(method: str, status: int | None) -> bool:
+    """Whether a request that got this answer (None: no answer) can be sent again without being carried out twice."""
+    return status in (429, 503) or (method == "GET" and (status is None or status >= 500))
+
+
+def _send(transport: Transport, request: tuple, attempts: int, pause: float, timeout: float) -> tuple[int | None, bytes | None, str | None]:
+    for attempt in range(1, attempts + 1):
+        try:
+            status, content = transport(*request, timeout)
+            error = None if status == 200 else f"HTTP {status}"
+        except (OSError, ValueError) as problem:
+            status, content, error = None, None, f"{type(problem).__name__}: {problem}"
+        if error is None or attempt == attempts or not _may_repeat(request[0], status):
+            break
+        time.sleep(pause * 2 ** (attempt - 1))
+    return status, content, error
+
+
+def fetch_requests(
+    requests: DataFrame, answers: str, transport: Transport = call_url, attempts: int = 3, pause: float = 1.0, timeout: float = 30.0
+) -> DataFrame:
+    """Call every request (request_id, url; if there: method, headers, params, data) and return its answer.
+
+    `answers` is a folder that all executors share; each `request_id`, which must
+    be unique, has one file there, and a request with a file isn't sent. Requests
+    that failed in a way that allows it are repeated up to `attempts` times, after
+    pauses that double. `error` is null for status 200 only; `status_code` is null
+    when no answer came.
     """
-    from ledgerlens.sources import csv_text as CT
-    from ledgerlens.sources import payloads as PL
-    from ledgerlens.sources import workbooks as WB
-
-    ok = responses.filter(F.col("status_code") == 200)
-    fmt = PL.detect_payload_format(responses_as_payloads(ok)).withColumnRenamed("payload_id", "request_id")
-    tagged = ok.join(fmt, "request_id")
-
-    js = PL.payload_records(responses_as_payloads(tagged.filter(F.col("format") == "json")))
-    json_rows = js.select(
-        F.col("payload_id").alias("request_id"),
-        F.col("record_no").alias("row_number"),
-        F.explode(
-            F.map_from_arrays(
-                F.array(*[F.lit(c) for c in PL.RECORD_FIELDS]),
-                F.array(*[F.col(c).cast("string") for c in PL.RECORD_FIELDS]),
-            )
-        ).alias("column_name", "value"),
-    )
-    csv = CT.cells(CT.parse_uploads(tagged.filter(F.col("format") == "csv").select(F.col("request_id").cast("string").alias("file_id"), F.col("body").alias("content"))))
-    csv_rows = csv.select(F.col("file_id").cast("bigint").alias("request_id"), "row_number", "column_name", "value")
-
-    def decode(batches):
-        for pdf in batches:
-            out = {"request_id": [], "row_number": [], "column_name": [], "value": []}
-            for rid, content in zip(pdf["request_id"], pdf["content"]):
-                try:
-                    header, rows = WB.read_first_sheet(bytes(content))
-                except Exception:
-                    continue
-                for i, row in enumerate(rows, start=1):
-                    for name, value in zip(header, row):
-                        out["request_id"].append(rid)
-                        out["row_number"].append(i)
-                        out["column_name"].append(name)
-                        out["value"].append(value)
-            yield pd.DataFrame(out)
-
-    xlsx_rows = tagged.filter(F.col("format") == "xlsx").select("request_id", "content").mapInPandas(
-        decode, "request_id bigint, row_number bigint, column_name string, value string"
-    )
-    rows = json_rows.unionByName(csv_rows).unionByName(xlsx_rows)
-    return rows.join(tagged.select("request_id", "url", "format"), "request_id").select(
-        "request_id", "url", "format", "row_number", "column_name", "value"
-    )
+    kinds = {"method": "string", "headers": "map<string,string>", "params": "map<string,string>", "data": "string"}
+    given = [(F.col(c) if c in requests.columns else F.lit(None)).cast(kind).alias(c) for c, kind in kinds.items()]
+    names = ["request_id", "url", "status_code", "content", "error"]
+    types = [pa.int64(), pa.string(), pa.int32(), pa.binary(), pa.string()]
+
+    def answer(row: dict) -> tuple[int | None, bytes | None, str | None]:
+        path = f"{answers}/{row['request_id']}"
+        kept = workbooks.read_bytes(path)
+        if kept is not None:
+            head, _, content = kept.partition(b"\n")
+            status, has_content, error = json.loads(head)
+            return status, content if has_content else None, error
+        headers, params = (dict(row[c]) if row[c] is not None else None for c in ("headers", "params"))
+        status, content, error = _send(transport, prepare(row["method"], row["url"], headers, params, row["data"]), attempts, pause, timeout)
+        workbooks.write_bytes(path, json.dumps([status, content is not None, error]).encode() + b"\n" + (content or b""))
+        return status, content, error
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                found = (row["request_id"], row["url"], *answer(row))
+                yield pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(found, types, strict=True)], names)
+
+    return requests.select(F.col("request_id").cast("bigint"), "url", *given).mapInArrow(run, RESPONSE_SCHEMA)

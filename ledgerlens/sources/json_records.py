@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -27,15 +27,15 @@ LEAF_FIELDS = "record_no bigint, pointer string, kind string, text_value string,
 BATCH_ROWS = 20_000
 
 
-def parse_json(text: str | None) -> object:
-    """A JSON value, its numbers as floats; of a key given twice the last counts. Raises ValueError for anything else."""
+def parse_json(text: str | None, integer: Callable[[str], object] = float) -> object:
+    """A JSON value, whole numbers read by `integer`; of a key given twice the last counts. Raises ValueError for anything else."""
 
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} is not JSON")
 
     if text is None:
         raise ValueError("no text")
-    return json.loads(text, parse_int=float, parse_constant=refuse)
+    return json.loads(text, parse_int=integer, parse_constant=refuse)
 
 
 def records_of(value: object) -> Iterator[dict]:

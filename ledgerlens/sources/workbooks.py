@@ -1,10 +1,7 @@
-"""Spreadsheet (.xlsx) export and scan, decoded and encoded on executors.
+"""Spreadsheet (.xlsx) export: one workbook per upload, written on the executors.
 
-No spreadsheet library ships with the runtime, so a minimal Office Open
-XML codec (zip + XML, first sheet only) is used. Spark distributes the
-work: one workbook per upload is written by a grouped Pandas function, and
-a folder of workbooks is read with the `binaryFile` source and decoded by
-`mapInPandas`, each file on an executor.
+Cells hold the written values: whole numbers of any size, and texts with
+characters that XML has no place for. Workbooks are read in `file_rows`.
 """
 
 from __future__ import annotations
@@ -13,12 +10,13 @@ import io
 import math
 import re
 import sys
+import uuid
 import zipfile
 from xml.sax.saxutils import escape
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Functions of this module run inside Python workers; send them by value so
@@ -28,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Rows a sheet can hold below its header row.
 SHEET_ROW_LIMIT = 1048575
 
-_INVALID_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
-_ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+_INVALID_XML = re.compile("[\x00-\x08\x0b-\x1f￾￿]")
+_LOOKS_ESCAPED = re.compile(r"_(?=x[0-9A-Fa-f]{4}_)")
 
 _CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
@@ -70,12 +68,13 @@ def _column_letter(i: int) -> str:
 
 
 def _text(value: str) -> str:
+    value = _LOOKS_ESCAPED.sub("_x005F_", value)
     value = _INVALID_XML.sub(lambda m: f"_x{ord(m.group()):04X}_", value)
     return escape(value)
 
 
 def _cell(ref: str, value) -> str:
-    if value is None or (isinstance(value, float) and math.isnan(value)) or value is pd.NaT:
+    if value is None or (isinstance(value, float) and math.isnan(value)):
         return ""
     if isinstance(value, bool):
         return f'<c r="{ref}" t="b"><v>{int(value)}</v></c>'
@@ -106,65 +105,6 @@ def workbook_bytes(columns: list[str], rows) -> bytes:
     return buf.getvalue()
 
 
-_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-
-
-def _unescape(text: str) -> str:
-    return _ESCAPED.sub(lambda m: chr(int(m.group(1), 16)), text)
-
-
-def _first_sheet_name(z: zipfile.ZipFile) -> str:
-    names = sorted(n for n in z.namelist() if n.startswith("xl/worksheets/sheet") and n.endswith(".xml"))
-    if "xl/worksheets/sheet1.xml" in names:
-        return "xl/worksheets/sheet1.xml"
-    return names[0]
-
-
-def read_first_sheet(data: bytes) -> tuple[list[str], list[list[str | None]]]:
-    """Header and data rows of a workbook's first sheet, all values as text."""
-    import xml.etree.ElementTree as ET
-
-    with zipfile.ZipFile(io.BytesIO(data)) as z:
-        shared: list[str] = []
-        if "xl/sharedStrings.xml" in z.namelist():
-            root = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in root.iter(f"{_NS}si"):
-                shared.append(_unescape("".join(t.text or "" for t in si.iter(f"{_NS}t"))))
-        sheet = ET.fromstring(z.read(_first_sheet_name(z)))
-    grid: list[dict[int, str | None]] = []
-    for row in sheet.iter(f"{_NS}row"):
-        cells: dict[int, str | None] = {}
-        for pos, c in enumerate(row.iter(f"{_NS}c")):
-            ref = c.get("r")
-            col = pos
-            if ref:
-                letters = re.match(r"[A-Z]+", ref).group()
-                col = 0
-                for ch in letters:
-                    col = col * 26 + (ord(ch) - 64)
-                col -= 1
-            t = c.get("t")
-            v = c.find(f"{_NS}v")
-            if t == "inlineStr":
-                value = _unescape("".join(x.text or "" for x in c.iter(f"{_NS}t")))
-            elif t == "s" and v is not None:
-                value = shared[int(v.text)]
-            elif t == "b" and v is not None:
-                value = "true" if v.text == "1" else "false"
-            elif v is not None:
-                value = v.text
-            else:
-                value = None
-            cells[col] = value
-        grid.append(cells)
-    if not grid:
-        return [], []
-    width = max((max(r) + 1 for r in grid if r), default=0)
-    header = [grid[0].get(i) or f"column_{i + 1}" for i in range(width)]
-    rows = [[r.get(i) for i in range(width)] for r in grid[1:]]
-    return header, rows
-
-
 def _fs_for(path: str):
     import pyarrow.fs as pafs
 
@@ -174,11 +114,24 @@ def _fs_for(path: str):
 
 
 def write_bytes(path: str, data: bytes) -> None:
+    """Write a file under another name first, so that readers never see half of it."""
     fs, p = _fs_for(path)
     parent = p.rsplit("/", 1)[0]
     fs.create_dir(parent, recursive=True)
-    with fs.open_output_stream(p) as f:
+    unfinished = f"{parent}/.{uuid.uuid4().hex}"
+    with fs.open_output_stream(unfinished, compression=None) as f:
         f.write(data)
+    fs.move(unfinished, p)
+
+
+def read_bytes(path: str) -> bytes | None:
+    """A file's content, or None where there is no such file."""
+    fs, p = _fs_for(path)
+    try:
+        with fs.open_input_stream(p, compression=None) as f:
+            return f.read()
+    except FileNotFoundError:
+        return None
 
 
 def export_workbooks(df: DataFrame, key: str, order_by: list[str], out_dir: str, max_rows: int = SHEET_ROW_LIMIT) -> DataFrame:
@@ -192,16 +145,15 @@ def export_workbooks(df: DataFrame, key: str, order_by: list[str], out_dir: str,
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     accepted = df.join(counts.filter(F.col("_n") <= max_rows).select(key), key, "left_semi")
 
-    def write_group(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order_by, kind="stable")
-        k = pdf[key].iloc[0]
-        safe = re.sub(r"[^A-Za-z0-9._-]", "_", str(k))
-        path = f"{out_dir}/{safe}.xlsx"
-        rows = (tuple(None if (isinstance(v, float) and math.isnan(v)) or v is pd.NaT else v for v in r) for r in pdf[columns].itertuples(index=False, name=None))
+    def write_group(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in order_by])
+        name = re.sub(r"[^A-Za-z0-9._-]", "_", str(table[key][0].as_py()))
+        path = f"{out_dir}/{name}.xlsx"
+        rows = (row.values() for batch in table.select(columns).to_batches(10_000) for row in batch.to_pylist())
         write_bytes(path, workbook_bytes(columns, rows))
-        return pd.DataFrame({key: [k], "rows_written": [len(pdf)], "path": [path]})
+        return pa.table({key: table[key][:1].cast(pa.string()), "rows_written": [len(table)], "path": [path]})
 
-    written = accepted.groupBy(key).applyInPandas(write_group, f"`{key}` string, rows_written bigint, path string")
+    written = accepted.groupBy(key).applyInArrow(write_group, f"`{key}` string, rows_written bigint, path string")
     manifest = counts.join(written, key, "left")
     return manifest.select(
         key,
@@ -209,33 +161,3 @@ def export_workbooks(df: DataFrame, key: str, order_by: list[str], out_dir: str,
         F.when(F.col("_n") <= max_rows, F.lit("written")).otherwise(F.lit("too_many_rows")).alias("status"),
         F.col("path"),
     )
-
-
-def scan_workbooks(spark: SparkSession, folder: str) -> DataFrame:
-    """Read every .xlsx under a folder: first sheet, first row as header.
-
-    Returns one row per cell: (path, row_number, column_name, value), all
-    values as text, so workbooks with different headers share one table.
-    """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.xlsx")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select("path", "content")
-    )
-
-    def decode(batches):
-        for pdf in batches:
-            out = {"path": [], "row_number": [], "column_name": [], "value": []}
-            for path, content in zip(pdf["path"], pdf["content"]):
-                header, rows = read_first_sheet(bytes(content))
-                for i, row in enumerate(rows, start=1):
-                    for name, value in zip(header, row):
-                        out["path"].append(path)
-                        out["row_number"].append(i)
-                        out["column_name"].append(name)
-                        out["value"].append(value)
-            yield pd.DataFrame(out)
-
-    return files.mapInPandas(decode, "path string, row_number bigint, column_name string, value string")

@@ -13,6 +13,7 @@ from ledgerlens.operators import profile as P
 from ledgerlens.plans import catalog
 from ledgerlens.plans import ledger_jobs as L
 from ledgerlens.plans import source_jobs as S
+from ledgerlens.sources import file_rows as FR
 from ledgerlens.sources import workbooks as WB
 from ledgerlens.sources.tables import LEDGER_SCHEMA
 from ledgerlens.streaming import ingest as SI
@@ -31,7 +32,8 @@ def test_exports_read_back_equal(spark, job):
 def test_workbook_codec_round_trip():
     # Made-up cells for the test, including XML-hostile text.
     rows = [(1, "a<b>&\"c\"", None, 2.5, True), (2, "tab\there\x0b", "é", -1.0, False)]
-    header, back = WB.read_first_sheet(WB.workbook_bytes(["n", "s", "t", "x", "b"], rows))
+    header, found = FR.read_workbook(WB.workbook_bytes(["n", "s", "t", "x", "b"], rows))
+    back = list(found)
     assert header == ["n", "s", "t", "x", "b"]
     assert back == [["1", "a<b>&\"c\"", None, "2.5", "true"], ["2", "tab\there\x0b", "é", "-1.0", "false"]]
 
@@ -44,10 +46,10 @@ def test_export_and_scan_workbooks(spark):
     )
     manifest = {r.file_id: (r.rows_written, r.status) for r in WB.export_workbooks(df, "file_id", ["line_no"], out, max_rows=2).collect()}
     assert manifest == {"u1": (2, "written"), "u2": (1, "written"), "u3": (0, "too_many_rows")}
-    cells = WB.scan_workbooks(spark, out).collect()
-    u1 = sorted((r.row_number, r.column_name, r.value) for r in cells if r.path.endswith("u1.xlsx"))
+    cells = FR.row_cells(FR.workbook_rows(FR.read_folder(spark, out))).collect()
+    u1 = sorted((r.row_number, r.column_name, r.value) for r in cells if r.source_id.endswith("u1.xlsx"))
     assert u1 == [(1, "file_id", "u1"), (1, "line_no", "1"), (1, "memo", "a"), (2, "file_id", "u1"), (2, "line_no", "2"), (2, "memo", "b")]
-    assert not [r for r in cells if r.path.endswith("u3.xlsx")]
+    assert not [r for r in cells if r.source_id.endswith("u3.xlsx")]
 
 
 def _ledger_rows(n0, n):
