@@ -44,8 +44,8 @@ SIMILARITY = 0.8
 LEADERS = 4
 #: How many times more documents lead each further step of the exact search.
 GROWTH = 16
-#: Documents (about) and shingles (at most) that tell which shingles are common. This sets the work, not the result.
-SAMPLE_DOCUMENTS, COMMON_SHINGLES = 4_000, 200_000
+#: Counters that all shingles share to tell common ones from rare ones. Their number sets the work, not the result.
+COUNTERS = 1 << 20
 
 
 def shingles(words: list[bytes], width: int = SHINGLE_WORDS) -> np.ndarray:
@@ -133,21 +133,35 @@ def _verified(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFrame
     return pairs.join(left, "a").join(right, "b").select("a", "b", "of_a", "of_b").mapInArrow(run, "a long, b long")
 
 
-def _rarest(texts: DataFrame, share: float, common: np.ndarray, counts: np.ndarray) -> DataFrame:
+def _shingle_counts(texts: DataFrame) -> np.ndarray:
+    """How many shingles of all texts fall on each counter."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                np.add.at(total, np.frombuffer(packed, "<u4") % COUNTERS, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
+
+    found = texts.select("shingles").mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(COUNTERS, np.int64)
+    counts[found["counter"].to_numpy()] = found["n"].to_numpy()
+    return counts
+
+
+def _rarest(texts: DataFrame, share: float) -> DataFrame:
     """`key`, `size`, `place` and `shingle` for the rarest shingles of each text: `share` of them and one more.
 
-    All texts order their shingles alike, by the `counts` of the `common` ones (sorted) and then by hash.
+    All texts order their shingles alike, by what the counters say of them and then by hash.
     """
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for key, packed in zip(*(column.to_pylist() for column in batch.columns), strict=True):
                 own = np.frombuffer(packed, "<u4")
-                seen = np.zeros(len(own), np.int64)
-                if len(common):
-                    at = np.minimum(np.searchsorted(common, own), len(common) - 1)
-                    seen = np.where(common[at] == own, counts[at], 0)
-                first = own[np.lexsort((own, seen))][: int(share * len(own) + 1e-9) + 1].astype(np.int64)
+                first = own[np.lexsort((own, counts.value[own % COUNTERS]))][: int(share * len(own) + 1e-9) + 1].astype(np.int64)
                 columns = [np.full(len(first), key), np.full(len(first), len(own)), np.arange(len(first)), first]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["key", "size", "place", "shingle"])
 
@@ -160,12 +174,7 @@ def _all_linked(texts: DataFrame, classes: DataFrame, threshold: float) -> DataF
     def named(rows: DataFrame) -> DataFrame:
         return rows.join(classes, F.col("key") == F.col("node"), "left").withColumn("class", F.coalesce("component", "key")).drop("node", "component")
 
-    none = np.empty(0, np.int64)
-    sample = texts.where(F.pmod(F.xxhash64("key"), F.lit(max(1, texts.count() // SAMPLE_DOCUMENTS))) == 0)
-    common = _rarest(sample, 1.0, none, none).groupBy("shingle").count().where("count > 1")
-    common = common.orderBy(F.desc("count"), "shingle").limit(COMMON_SHINGLES).orderBy("shingle").toArrow()
-    rare = _rarest(texts, 1 - threshold, *(column.to_numpy() for column in common.columns)).checkpoint()
-
+    rare = _rarest(texts, 1 - threshold).checkpoint()
     groups = named(rare).groupBy("shingle").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
     rank = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("members")
     apart = rare.join(groups.where("low != high").select("shingle", "members"), "shingle").withColumn("rank", rank).checkpoint()
