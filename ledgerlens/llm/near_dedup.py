@@ -175,9 +175,15 @@ def _all_linked(texts: DataFrame, classes: DataFrame, threshold: float) -> DataF
         return rows.join(classes, F.col("key") == F.col("node"), "left").withColumn("class", F.coalesce("component", "key")).drop("node", "component")
 
     rare = _rarest(texts, 1 - threshold).checkpoint()
-    groups = named(rare).groupBy("shingle").agg(F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"))
+    # Texts that share one passage meet at each of its shingles. Of shingles with the same members (by two hashes of
+    # the set) only the first in the common order counts: it is also the first that any two of them share.
+    members = [F.bit_xor(F.xxhash64("key", F.lit(i))).alias(f"set_{i}") for i in range(2)]
+    groups = named(rare).groupBy("shingle").agg(
+        F.count("*").alias("members"), F.min("class").alias("low"), F.max("class").alias("high"), F.min_by("place", "key").alias("at"), *members
+    )
+    first = groups.where("low != high").groupBy("set_0", "set_1", "members").agg(F.min_by("shingle", "at").alias("shingle"))
     rank = F.pmod(F.xxhash64("key"), F.lit(1 << 40)) / (1 << 40) * F.col("members")
-    apart = rare.join(groups.where("low != high").select("shingle", "members"), "shingle").withColumn("rank", rank).checkpoint()
+    apart = rare.join(first.select("shingle", "members"), "shingle").withColumn("rank", rank).checkpoint()
     largest = apart.agg(F.max("members")).first()[0] or 0
     low, high = 0, GROWTH
     while low < largest:
