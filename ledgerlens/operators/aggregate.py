@@ -65,10 +65,8 @@ def group_by(
     """One aggregate per value column; the output keeps the column's name."""
     if isinstance(aggregations, str):
         aggregations = {c: aggregations for c in value_columns}
-    G.check_functions([aggregations.get(c, "sum") for c in value_columns])
-    order = _order_key(order_by)
-    exprs = [G.agg_expr(aggregations.get(c, "sum"), _q(c), order).alias(c) for c in value_columns]
-    return grouped(df, group_by, exprs)
+    chosen = {c: (c, aggregations.get(c, "sum")) for c in value_columns}
+    return _aggregated(df, group_by, chosen, order_by)
 
 
 def group_by_multi(
@@ -78,21 +76,24 @@ def group_by_multi(
     order_by: list[str] | None = None,
 ) -> DataFrame:
     """Several functions per column in one aggregation, named `<column>_<fn>`."""
+    chosen = {f"{c}_{fn}": (c, fn) for c, fns in aggregations.items() for fn in ([fns] if isinstance(fns, str) else fns)}
+    return _aggregated(df, group_by, chosen, order_by)
+
+
+def _aggregated(df: DataFrame, keys: list[str], chosen: dict[str, tuple[str, str]], order_by: list[str] | None) -> DataFrame:
+    """`keys` and each named (column, function); medians are found without gathering a group in one task."""
+    G.check_functions([fn for _, fn in chosen.values()])
     order = _order_key(order_by)
-    exprs, medians = {}, {}
-    for column, fns in aggregations.items():
-        fns = [fns] if isinstance(fns, str) else fns
-        G.check_functions(fns)
-        for fn in fns:
-            exprs[f"{column}_{fn}"] = G.agg_expr(fn, _q(column), order)
-            if fn == "median":
-                medians[f"{column}_{fn}"] = column
-    out = grouped(df, group_by, [e.alias(n) for n, e in exprs.items() if n not in medians])
-    if medians:
-        ensure_checkpoint_dir(df.sparkSession)
-        values = df.select(*[_q(c) for c in dict.fromkeys([*group_by, *medians.values()])]).checkpoint()
-        out = with_medians(out, values, group_by, {n: _q(c) for n, c in medians.items()})
-    return out.select(*[_q(c) for c in [*group_by, *exprs]])
+    medians = {name: _q(c) for name, (c, fn) in chosen.items() if fn == "median"}
+    others = [G.agg_expr(fn, _q(c), order).alias(name) for name, (c, fn) in chosen.items() if name not in medians]
+    if not medians:
+        return grouped(df, keys, others)
+    ensure_checkpoint_dir(df.sparkSession)
+    read = [c for c, fn in chosen.values() if fn == "median"]
+    values = df.select(*[_q(c) for c in dict.fromkeys([*keys, *read])]).checkpoint()
+    # The names of medians may be those of the columns they are taken of, so they are joined to other names.
+    found = with_medians(grouped(df, keys, others), values, keys, {f"_median_{name}": c for name, c in medians.items()})
+    return found.select(*[_q(k) for k in keys], *[_q(f"_median_{n}" if n in medians else n).alias(n) for n in chosen])
 
 
 def fill_gaps(buckets: DataFrame, start: str, step: str, fill: dict[str, object]) -> DataFrame:
@@ -208,6 +209,8 @@ def pivot(
     if not columns:
         return group_by(df, index, values, aggfunc, order_by)
     base = _drop_null_keys(df, columns)
+    if aggfunc == "median":  # one row for each cell first, then each cell's only value
+        base, aggfunc = group_by(base, [*index, *columns], values, "median").checkpoint(), "max"
     if keys is None:
         distinct = base.select(*[_q(c) for c in columns]).distinct().limit(max_keys + 1).collect()
         if len(distinct) > max_keys:

@@ -22,9 +22,12 @@ from ledgerlens.functions.roles import (
     currency_value_col,
     role_col,
 )
+from ledgerlens.operators.quantiles import group_quantiles
 
 # Distinct non-null values at or below which a text column is categorical.
 CATEGORICAL_LIMIT = 50
+#: Size of the sketches that tell such columns from others: 2 ** 7 hashes.
+SKETCH_BITS = 7
 
 
 def _q(name: str) -> Column:
@@ -77,28 +80,39 @@ def value_counts(df: DataFrame, key: str = "file_id") -> DataFrame:
     return cells(df, key, with_kind=True).groupBy(key, "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
 
 
-def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = None, distinct: bool = True) -> DataFrame:
+def few_distinct(value: Column) -> Column:
+    """Aggregate: the number of distinct non-null values while there are few, else some number above `CATEGORICAL_LIMIT`.
+
+    The theta sketch holds up to `2 ** SKETCH_BITS` hashes and counts exactly until
+    it is full; from then on its estimate is at least the number of hashes held.
+    """
+    return F.theta_sketch_estimate(F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), SKETCH_BITS))
+
+
+def column_stats(df: DataFrame, key: str = "file_id", vc: DataFrame | None = None, distinct: bool | str = True) -> DataFrame:
     """Per (key, column): totals, distinct and null counts and value tests.
 
-    Distinct counts need a shuffle of every distinct value. Without `distinct`
-    they are null, and only one partial result for each (key, column) and task
-    is shuffled.
+    Exact distinct counts need a shuffle of every distinct value. With `distinct`
+    "few" they are exact up to `CATEGORICAL_LIMIT` and say above it only that there
+    are more; without `distinct` they are null. In both cases one small partial
+    result for each (key, column) and task is shuffled.
 
     Columns: total_rows, total_columns, distinct_count, null_count,
     null_percentage, non_null, all_number, all_date, any_currency, kind,
     position.
     """
     if vc is None:
-        vc = value_counts(df, key) if distinct else cells(df, key, with_kind=True).withColumn("n", F.lit(1))
+        vc = value_counts(df, key) if distinct is True else cells(df, key, with_kind=True).withColumn("n", F.lit(1))
     ncols = len(profiled_columns(df, key))
     v = F.col("value")
     s = X.strip(v)
+    number = {True: F.count(v), "few": few_distinct(v), False: F.lit(None)}[distinct]
     # Value tests matter for text columns only: numbers and timestamps are
     # classified by their type, and their text never looks like money.
     text = v.isNotNull() & (F.col("kind") == "string")
     stats = vc.groupBy(key, "column_name").agg(
         F.sum("n").alias("total_rows"),
-        (F.count(v) if distinct else F.lit(None)).alias("distinct_count"),
+        number.alias("distinct_count"),
         F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
         F.bool_and(F.when(text, s.rlike(X.NUMBER_PATTERN))).alias("all_number"),
         F.bool_and(F.when(text, X.parse_timestamp(v).isNotNull())).alias("all_date"),
@@ -227,42 +241,34 @@ def duplicate_rows(df: DataFrame, key: str = "file_id") -> DataFrame:
     return groups.groupBy(_q(key).alias(key)).agg(F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"))
 
 
-def outlier_counts(df: DataFrame, key: str = "file_id", vc: DataFrame | None = None) -> DataFrame:
+def outlier_counts(df: DataFrame, key: str = "file_id") -> DataFrame:
     """Per (upload, numeric column): values strictly outside the 1.5 IQR fences.
 
-    Quartiles come from the distinct-value counts (`percentile` with a
-    frequency), then the counts are joined back on (upload, column).
+    Quartiles are exact and found without gathering an upload's values in one task.
     """
     numeric = [n for _, n, k in profiled_columns(df, key) if k == "numeric"]
     if not numeric:
         return df.sparkSession.createDataFrame([], f"{key} string, column_name string, outliers bigint")
-    vc = vc if vc is not None else value_counts(df, key)
-    nv = vc.filter(F.col("column_name").isin(numeric) & F.col("value").isNotNull()).select(
-        key, "column_name", F.col("value").cast("double").alias("x"), "n"
+    pairs = F.explode(F.array(*[F.struct(F.lit(n).alias("column_name"), _q(n).cast("double").alias("x")) for n in numeric]))
+    values = df.select(_q(key).alias(key), pairs.alias("c")).select(key, "c.*").where("x is not null")
+    reach = F.lit(1.5) * (F.col("q75") - F.col("q25"))
+    fences = group_quantiles(values, [key, "column_name"], "x", {"q25": 0.25, "q75": 0.75}).select(
+        F.col(key).alias("_key"), F.col("column_name").alias("_column"), (F.col("q25") - reach).alias("lo"), (F.col("q75") + reach).alias("hi")
     )
-    q = nv.groupBy(key, "column_name").agg(F.percentile("x", F.array(F.lit(0.25), F.lit(0.75)), F.col("n")).alias("q"))
-    fences = q.select(
-        key,
-        "column_name",
-        (F.col("q")[0] - F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).alias("lo"),
-        (F.col("q")[1] + F.lit(1.5) * (F.col("q")[1] - F.col("q")[0])).alias("hi"),
-    )
-    out = nv.join(fences, [key, "column_name"]).filter((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi")))
-    return out.groupBy(key, "column_name").agg(F.sum("n").cast("bigint").alias("outliers"))
+    own = F.col(key).eqNullSafe(F.col("_key")) & (F.col("column_name") == F.col("_column"))
+    out = values.join(fences, own & ((F.col("x") < F.col("lo")) | (F.col("x") > F.col("hi"))))
+    return out.groupBy(key, "column_name").agg(F.count("*").alias("outliers"))
 
 
-def quality_report(df: DataFrame, key: str = "file_id", stats: DataFrame | None = None, vc: DataFrame | None = None) -> DataFrame:
+def quality_report(df: DataFrame, key: str = "file_id", stats: DataFrame | None = None) -> DataFrame:
     """One row per issue: sparse columns, repeated rows, numeric text, outliers."""
-    vc = vc if vc is not None else value_counts(df, key)
-    stats = stats if stats is not None else column_stats(df, key, vc)
+    stats = stats if stats is not None else column_stats(df, key, distinct=False)
     sparse = sparse_columns(stats, key).select(key, F.lit("sparse_column").alias("issue"), "column_name", F.col("null_percentage").alias("value"))
     dups = duplicate_rows(df, key).filter(F.col("duplicate_rows") > 0).select(
         key, F.lit("duplicate_rows").alias("issue"), F.lit(None).cast("string").alias("column_name"), F.col("duplicate_rows").cast("double").alias("value")
     )
     numtext = numeric_text_columns(stats, key).select(key, F.lit("numeric_text").alias("issue"), "column_name", F.lit(None).cast("double").alias("value"))
-    outl = outlier_counts(df, key, vc).filter(F.col("outliers") > 0).select(
-        key, F.lit("outliers").alias("issue"), "column_name", F.col("outliers").cast("double").alias("value")
-    )
+    outl = outlier_counts(df, key).select(key, F.lit("outliers").alias("issue"), "column_name", F.col("outliers").cast("double").alias("value"))
     return sparse.unionByName(dups).unionByName(numtext).unionByName(outl)
 
 

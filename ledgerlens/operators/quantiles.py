@@ -13,8 +13,9 @@ pass is a distributed aggregation; only bounded numbers reach the driver.
 from __future__ import annotations
 
 import math
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -145,32 +146,44 @@ def with_medians(groups: DataFrame, df: DataFrame, keys: list[str], medians: dic
 
 
 def group_medians(df: DataFrame, keys: list[str], value: Column | str, name: str, accuracy: int = 10000) -> DataFrame:
-    """`keys` and the exact median (`name`) of each group's non-null values, interpolated as by `median`.
+    """`keys` and the exact median (`name`) of each group's non-null values, interpolated as by `median`."""
+    return group_quantiles(df, keys, value, {name: 0.5}, accuracy)
 
-    `median` keeps all distinct values of a group in one task. Here bounded
-    sketches first give two values close to each group's middle. Smaller values
-    are only counted and larger ones dropped, so about a thousandth of a
-    group's distinct values come together, each with its count. Reads `df`
-    twice. Null keys form a group; groups without values have no row.
+
+def group_quantiles(df: DataFrame, keys: list[str], value: Column | str, probs: dict[str, float], accuracy: int = 10000) -> DataFrame:
+    """`keys` and exact quantiles of each group's non-null values, interpolated as by `percentile`.
+
+    `probs` names the columns and says which quantile each holds. `percentile`
+    keeps all distinct values of a group in one task. Here bounded sketches first
+    give two values close around each quantile. Values between these pairs are
+    only counted and those above all of them dropped, so about a thousandth of a
+    group's distinct values come together for each quantile; they are read in
+    order and never held at once. Reads `df` twice. Null keys form a group;
+    groups without values have no row.
     """
     values = df.select(*[F.col(f"`{k}`") for k in keys], (F.col(value) if isinstance(value, str) else value).cast("double").alias("_x")).where("_x is not null")
     slack = 5.0 / accuracy
-    near = values.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("_x", [0.5 - slack, 0.5 + slack], accuracy).alias("_near"))
-    low, high = F.col("_near")[0], F.col("_near")[1]
-    counted = _join_groups(values, near, keys, "inner").where(F.col("_x") <= high).groupBy(*keys, "_n", F.when(F.col("_x") >= low, F.col("_x")).alias("_x")).agg(F.count("*").alias("_count"))
-    middle = counted.groupBy(*keys, "_n").agg(
-        F.coalesce(F.sum(F.when(F.isnull("_x"), F.col("_count"))), F.lit(0)).alias("_below"),
-        F.sort_array(F.collect_list(F.when(F.col("_x").isNotNull(), F.struct("_x", "_count")))).alias("_values"),
+    around = [min(1.0, max(0.0, p + d)) for p in probs.values() for d in (-slack, slack)]
+    near = values.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("_x", around, accuracy).alias("_near"))
+    x, pairs = F.col("_x"), [(F.col("_near")[2 * i], F.col("_near")[2 * i + 1]) for i in range(len(probs))]
+    # In small groups these few ten-thousandths are less than one value, so all values stay.
+    small = F.col("_n") <= accuracy // 4
+    close = reduce(Column.__or__, [x.between(low, high) for low, high in pairs], small)
+    # A value outside all pairs stands right after the last pair below it, which keeps the order.
+    passed = F.array_max(F.array(*[F.when(high < x, high) for _, high in pairs]))
+    counted = (
+        _join_groups(values, near, keys, "inner")
+        .where(small | (x <= F.array_max("_near")))
+        .groupBy(*keys, "_n", F.when(close, x).otherwise(passed).alias("_x"), (~close).alias("_passed"))
+        .agg(F.count("*").alias("_count"))
     )
+    order = Window.partitionBy(*keys).orderBy(x.asc_nulls_first(), "_passed").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("_upto", F.sum("_count").over(order))
+
+    def quantile(p: float) -> Column:
+        place = F.lit(p) * (F.col("_n") - 1)
+        lower, upper = (F.min(F.when(~F.col("_passed") & (F.col("_upto") > rank), x)) for rank in (F.floor(place), F.ceil(place)))
+        part = place - F.floor(place)
+        return F.when(part == 0, lower).otherwise((1 - part) * lower + part * upper)
 
-    def find(seen: Column, x: Column) -> Column:
-        """Count on, and note the values at the two middle ranks once the count passes them."""
-        upto = seen["upto"] + x["_count"]
-        lower = F.coalesce(seen["lower"], F.when(upto > F.floor((F.col("_n") - 1) / 2), x["_x"]))
-        upper = F.coalesce(seen["upper"], F.when(upto > F.floor(F.col("_n") / 2), x["_x"]))
-        return F.struct(upto.alias("upto"), lower.alias("lower"), upper.alias("upper"))
-
-    none = F.lit(None).cast("double")
-    start = F.struct(F.col("_below").alias("upto"), none.alias("lower"), none.alias("upper"))
-    found = F.aggregate("_values", start, find, lambda seen: 0.5 * seen["lower"] + 0.5 * seen["upper"])
-    return middle.select(*keys, found.alias(name))
+    return ranked.groupBy(*keys, "_n").agg(*[quantile(p).alias(name) for name, p in probs.items()]).drop("_n")
