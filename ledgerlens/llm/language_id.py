@@ -23,6 +23,14 @@ PROFILE_GRAMS, SAMPLE_DOCUMENTS = 300, 5000
 _LETTERS = r"[^\W\d_]+"
 
 
+def letter_runs(text: str) -> list[str]:
+    """Runs of letters in lower case. Numerals such as `½` and `²` are no letters."""
+    runs = re.findall(_LETTERS, text.lower())
+    if runs and not "".join(runs).isalpha():  # the pattern lets such numerals pass
+        runs = "".join(c if c.isalpha() else " " for c in " ".join(runs)).split()
+    return runs
+
+
 def gram_counts(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """N-grams of one to three characters (21 bits each) of words with a blank at both ends, and their counts."""
     grams, counts = np.empty(0, np.uint64), np.empty(0, np.int64)
@@ -47,16 +55,18 @@ def learn_profiles(docs: DataFrame, lang: str = "lang", id: str = "doc_id", text
     a hash of the id. Rows without text or language teach nothing.
     """
     known = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(F.col(id).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
-    sizes = known.groupBy("lang").count()
+    # Only languages with many documents are thinned out. There are few of them, so no text is shuffled.
+    large = known.groupBy("lang").count().where(F.col("count") > SAMPLE_DOCUMENTS)
     draw = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    sample = known.join(sizes, "lang").where(draw * F.col("count") < F.lit(1_000_000 * SAMPLE_DOCUMENTS)).select("lang", "text")
+    thinned = draw * F.coalesce("count", F.lit(0)) < F.lit(1_000_000 * SAMPLE_DOCUMENTS)
+    sample = known.join(F.broadcast(large), "lang", "left").where(thinned).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, dict[int, int]] = {}
         for batch in batches:
             for name, words in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 total = totals.setdefault(name, {})
-                for gram, n in zip(*(x.tolist() for x in gram_counts(re.findall(_LETTERS, words.lower()))), strict=True):
+                for gram, n in zip(*(x.tolist() for x in gram_counts(letter_runs(words))), strict=True):
                     total[gram] = total.get(gram, 0) + n
         for name, total in totals.items():
             yield pa.RecordBatch.from_pydict(
@@ -87,7 +97,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, list[int]], text: str
         places[i, np.searchsorted(grams, np.array(profiles[name], np.uint64))] = np.arange(len(profiles[name]))
 
     def one(data: bytes | None) -> tuple[str, float]:
-        words = re.findall(_LETTERS, data.decode().lower()) if data else []
+        words = letter_runs(data.decode()) if data else []
         if not words or not names:
             return "und", 0.0
         own, counts = gram_counts(words)
