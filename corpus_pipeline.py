@@ -38,16 +38,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 def mask_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     found = find_personal_data(docs, fit_proposals(docs))
-    changed = found.select("document.*", "masked_text").withColumn("text", F.col("masked_text")).drop("masked_text")
+    changed = {"text": F.col("masked_text")}
     if "n_chars" in docs.columns:
-        length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.col("n_chars").isNotNull(), length))
-    return changed
+        length = F.length("masked_text").cast(docs.schema["n_chars"].dataType)
+        changed["n_chars"] = F.when(F.col("document.n_chars").isNotNull(), length)
+    return found.select(*[changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Sample half of the tokens, with more even sources, languages and forms."""
-    return jobs.mix(docs).where("kept").select("document.*", "form", "probability")
+    """Sample half of the tokens, with more even sources, languages and topics."""
+    return jobs.mix(docs).where("kept").select("document.*")
 
 
 STAGES = [

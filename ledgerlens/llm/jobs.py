@@ -17,7 +17,8 @@ from ledgerlens.llm.packing import pack_documents
 from ledgerlens.llm.passage_dedup import remove_repeated_passages
 from ledgerlens.llm.personal_data import find_personal_data, fit_proposals, span_list
 from ledgerlens.llm.resampling import resample_to_target
-from ledgerlens.llm.source_mixing import mix_sources, text_form
+from ledgerlens.llm.source_mixing import mix_sources
+from ledgerlens.llm.topics import find_topics, fit_topics
 from ledgerlens.llm.toxicity import fit_toxicity, score_toxicity
 from ledgerlens.llm.url_filter import judge_urls
 from ledgerlens.sources.tables import read_table
@@ -132,15 +133,17 @@ def find_personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Which documents make a corpus with half of the tokens and more even sources, languages and forms?"""
-    return mix(read_table(spark, base_dir, "documents")).select("document.doc_id", "source", "lang", "form", "tokens", "probability", "kept")
+    """Which documents make a corpus with half of the tokens and more even sources, languages and topics?"""
+    mixed = mix(read_table(spark, base_dir, "documents"), keep=["doc_id", "source", "lang"])
+    return mixed.select("document.doc_id", "source", "lang", "topic", "tokens", "probability", "kept")
 
 
-def mix(docs: DataFrame) -> DataFrame:
-    """`mix_sources` by source, language and form of a table like `documents`."""
-    kinds = {"source": F.col("source"), "lang": F.col("lang"), "form": text_form(F.col("text"))}
-    words = F.when(F.length(F.trim("text")) > 0, F.size(F.split(F.trim("text"), "\\s+")))
-    return mix_sources(docs, kinds, words)
+def mix(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """`mix_sources` by source, language and topic of a table like `documents`; `keep` names the columns in `document`."""
+    found = find_topics(docs, fit_topics(docs), keep=keep)
+    kinds = {"source": F.col("document.source"), "lang": F.col("document.lang"), "topic": F.col("topic")}
+    mixed = mix_sources(found, kinds, F.col("n_words"), within={"topic": "lang"}, id="document.doc_id")
+    return mixed.withColumn("document", F.col("document.document"))
 
 
 def prove_documents(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ documents is taken. Only the table of cells is iterated, never the documents.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +24,8 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
 
     Each set of targets has a category and its `target`, a share; shares are
     taken among the categories that the cells have. The weights sum to 1.
-    Categories without a target and cells without tokens get no weight.
+    Categories without a target and cells without tokens get no weight. Targets
+    that cannot all be reached are warned of, with the largest factor still off.
     """
     cells = cells.where("tokens > 0").withColumn("weight", F.col("tokens").cast("double"))
     for by, target in targets.items():
@@ -42,9 +45,12 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
             cells = cells.withColumn("weight", F.col("weight") * F.col(f"factor_{by}"))
             apart = F.greatest(apart, F.abs(F.col(f"factor_{by}") - 1))
         cells = cells.withColumn("apart", apart).drop(*[f"factor_{by}" for by in targets]).checkpoint()
-        if (cells.agg(F.max("apart")).first()[0] or 0) <= TOLERANCE:
-            break
+        remaining = cells.agg(F.max("apart")).first()[0] or 0
         cells = cells.drop("apart")
+        if remaining <= TOLERANCE:
+            break
+    else:
+        warnings.warn(f"after {PASSES} passes some categories are still {remaining:.1%} from their targets", stacklevel=2)
     return cells.select(*targets, "tokens", "weight")
 
 
@@ -53,6 +59,14 @@ def tempered(cells: DataFrame, by: str, power: float) -> DataFrame:
     return cells.where("tokens > 0").groupBy(by).agg(F.pow(F.sum("tokens").cast("double"), F.lit(power)).alias("target"))
 
 
+def tempered_within(cells: DataFrame, by: str, whole: str, power: float) -> DataFrame:
+    """As `tempered`, for categories that each belong to one of `whole`: they share out its target."""
+    parts = tempered(cells, by, power).join(cells.groupBy(by).agg(F.first(whole).alias(whole)), by)
+    sums = parts.groupBy(whole).agg(F.sum("target").alias("sum"))
+    goals = tempered(cells, whole, power).withColumnRenamed("target", "goal")
+    return parts.join(sums, whole).join(goals, whole).select(by, (F.col("target") / F.col("sum") * F.col("goal")).alias("target"))
+
+
 def _scale(cells: DataFrame, wanted: float) -> float:
     """What weights are multiplied by so that the cells give `wanted` tokens, none more than it has."""
     scale = 0.0
@@ -73,6 +87,7 @@ def mix_sources(
     share: float = 0.5,
     power: float = 0.7,
     targets: dict[str, DataFrame] | None = None,
+    within: dict[str, str] | None = None,
     id: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
@@ -80,7 +95,9 @@ def mix_sources(
 
     `categories` names the kinds and how to read them from a row. Their targets
     are the given ones (a category and its `target` share), or today's shares to
-    the given power. The sample has about `share` of all tokens and no row
+    the given power. `within` names kinds that only divide another one, such as
+    topics of a language; they share out its targets, so that both can be reached.
+    The sample has about `share` of all tokens and no row
     twice; cells that would have to give more than they hold are taken whole.
 
     The draw hangs on the id and the seed alone, so a repeated run takes the
@@ -93,7 +110,9 @@ def mix_sources(
         F.coalesce(tokens, F.lit(0)).cast("long").alias("tokens"),
     )
     cells = named.groupBy(*categories).agg(F.sum("tokens").alias("tokens")).checkpoint()
-    goals = {name: (targets or {}).get(name) or tempered(cells, name, power) for name in categories}
+    goals = {name: tempered(cells, name, power) for name in categories}
+    goals |= {name: tempered_within(cells, name, whole, power) for name, whole in (within or {}).items()}
+    goals |= targets or {}
     cells = rake(cells, goals)
     total, number = cells.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.count("*")).first()
     chance = F.least(F.lit(1.0), F.col("weight") * _scale(cells, share * total) / F.col("tokens"))
@@ -105,13 +124,3 @@ def mix_sources(
     probability = F.when(F.col("tokens") > 0, F.coalesce("chance", F.lit(0.0))).otherwise(0.0)
     return joined.select("document", *categories, "tokens", probability.alias("probability"), (draw < probability).alias("kept"))
 
-
-def text_form(text: Column) -> Column:
-    """What a text looks like, as a plain stand-in for its topic."""
-    return (
-        F.when(text.contains(" | "), "table")
-        .when(text.contains("###") | text.contains("$$$"), "markup")
-        .when(F.upper(text) == text, "capitals")
-        .when(text.contains("@") | text.contains("token"), "contact")
-        .otherwise("prose")
-    )
