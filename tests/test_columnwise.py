@@ -13,3 +13,11 @@ def test_each_column_is_read_by_tasks_of_its_own(spark):
     assert {tuple(r) for r in P.cells(uploads).collect()} == {
         ("a", "n", "1"), ("a", "n", "2"), (None, "n", "3"), ("a", "t", "x"), ("a", "t", None), (None, "t", "y")
     }
+
+
+def test_sketches_of_small_uploads_are_small(spark):
+    uploads = spark.range(3000).select(F.col("id").cast("string").alias("file_id"), F.when(F.col("id") > 0, F.col("id")).alias("n"))
+    assert uploads.groupBy("file_id").agg(F.length(F.hll_sketch_agg("n", 14)).alias("size")).agg(F.max("size")).first()[0] < 100
+    got = {r.file_id: r.distinct_count for r in P.profile_columns_approx(uploads).collect()}
+    assert got == {str(i): min(i, 1) for i in range(3000)}
+    assert "hll_sketch_agg" in P.profile_columns_approx(uploads)._jdf.queryExecution().toString()
