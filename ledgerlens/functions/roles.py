@@ -19,9 +19,9 @@ CURRENCY_NAME_KEYWORDS = ["amount", "price", "cost", "revenue", "income", "expen
 
 # Value shapes that mark a money column: searched in the text, case-sensitive.
 CURRENCY_VALUE_PATTERNS = [
-    r"\$[\d,]+\.?\d*",
-    r"[\d,]+\.?\d*\s*[A-Z]{3}",
-    r"[A-Z]{3}\s*[\d,]+\.?\d*",
+    r"\$[\d,]",
+    r"[\d,]\.?\s*[A-Z]{3}",
+    r"[A-Z]{3}\s*[\d,]",
 ]
 
 
@@ -56,8 +56,4 @@ def currency_name_col(name_col: Column) -> Column:
 
 
 def currency_value_col(text: Column) -> Column:
-    cond = None
-    for p in CURRENCY_VALUE_PATTERNS:
-        c = text.rlike(p)
-        cond = c if cond is None else (cond | c)
-    return cond
+    return text.rlike("|".join(CURRENCY_VALUE_PATTERNS))

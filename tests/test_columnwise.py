@@ -1,7 +1,10 @@
 """Profiles, exports and merges whose tasks stay small on large ledgers."""
 
+import re
+
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.roles import currency_value_col
 from ledgerlens.operators import profile as P
 from ledgerlens.sources import sinks
 
@@ -21,3 +24,10 @@ def test_sketches_of_small_uploads_are_small(spark):
     got = {r.file_id: r.distinct_count for r in P.profile_columns_approx(uploads).collect()}
     assert got == {str(i): min(i, 1) for i in range(3000)}
     assert "hll_sketch_agg" in P.profile_columns_approx(uploads)._jdf.queryExecution().toString()
+
+
+def test_money_is_found_as_by_the_whole_amount(spark):
+    texts = ["$5", "$,", "$", "5.00 USD", "5. USD", "5 . USD", "12EUR", "12 eur", "USD 7", "USD.7", "ABC,", "TXN001", "1.2.3 GBP", ".5 AB", "a,ABC", "", "\n5\n\nCHF"]
+    whole = r"\$[\d,]+\.?\d*|[\d,]+\.?\d*\s*[A-Z]{3}|[A-Z]{3}\s*[\d,]+\.?\d*"
+    found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", currency_value_col(F.col("t")).alias("money")).collect()
+    assert {r.t: r.money for r in found} == {t: bool(re.search(whole, t, re.ASCII)) for t in texts}
