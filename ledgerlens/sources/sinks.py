@@ -30,12 +30,15 @@ CSV_OPTIONS = {
 # empty, so reading names a character for private use instead, which no exported text holds.
 CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\ue000", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
 
+#: Rows of one CSV file. Fields may hold line breaks, so each file is read back whole by one task.
+CSV_FILE_ROWS = 200_000
+
 JSON_OPTIONS = {"timestampFormat": TIMESTAMP_FORMAT, "timestampNTZFormat": TIMESTAMP_FORMAT, "encoding": "UTF-8"}
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """A folder of CSV files with a header line and no index column."""
-    df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, maxRecordsPerFile=CSV_FILE_ROWS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -31,3 +31,11 @@ def test_money_is_found_as_by_the_whole_amount(spark):
     whole = r"\$[\d,]+\.?\d*|[\d,]+\.?\d*\s*[A-Z]{3}|[A-Z]{3}\s*[\d,]+\.?\d*"
     found = spark.createDataFrame([(t,) for t in texts], "t string").select("t", currency_value_col(F.col("t")).alias("money")).collect()
     assert {r.t: r.money for r in found} == {t: bool(re.search(whole, t, re.ASCII)) for t in texts}
+
+
+def test_large_exports_are_dealt_over_files(spark, tmp_path):
+    rows = spark.range(2 * sinks.CSV_FILE_ROWS + 1).coalesce(1)
+    sinks.write_csv(rows, str(tmp_path / "csv"))
+    assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
+    back = sinks.read_csv(spark, str(tmp_path / "csv"), rows.schema)
+    assert back.agg(F.count("*"), F.count_distinct("id"), F.max("id")).first()[:] == (rows.count(), rows.count(), rows.count() - 1)
