@@ -20,7 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-BUCKETS = 64
+#: Buckets of the stored table, and tasks that share the lines of one bucket in a merge.
+BUCKETS, PARTS = 64, 4
 
 
 def _state(arrivals: DataFrame, key: list[str], version: str, first: str) -> DataFrame:
@@ -84,8 +85,10 @@ def merge_arrivals(table: str, arrivals: DataFrame, key: list[str], version: str
         states = states.unionByName(spark.read.parquet(*before).withColumn("bucket", _bucket(key)))
     if touched:
         new = f"{table}/lines/{uuid.uuid4().hex}"
-        # Few files for each bucket, but several tasks for one that holds a large upload.
-        _combine(states, ["bucket", *key]).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(new)
+        # The rows move once, to the task that combines and writes their line: few files for each bucket,
+        # but several tasks for one that holds a large upload.
+        dealt = states.withColumn("part", F.pmod(F.xxhash64(*key), F.lit(PARTS))).repartition("bucket", "part")
+        _combine(dealt, ["bucket", "part", *key]).drop("part").write.partitionBy("bucket").parquet(new)
         written = {bucket: f"{new}/bucket={bucket}" for bucket in touched}
         rows = [(number + 1, bucket, folder) for bucket, folder in written.items()]
         spark.createDataFrame(rows, "merge bigint, bucket int, folder string").coalesce(1).write.mode("append").parquet(f"{table}/merges")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.roles import currency_value_col
 from ledgerlens.operators import profile as P
+from ledgerlens.operators.versions import merge_arrivals
 from ledgerlens.sources import sinks
 
 
@@ -39,3 +40,14 @@ def test_large_exports_are_dealt_over_files(spark, tmp_path):
     assert len(list((tmp_path / "csv").glob("*.csv"))) == 3
     back = sinks.read_csv(spark, str(tmp_path / "csv"), rows.schema)
     assert back.agg(F.count("*"), F.count_distinct("id"), F.max("id")).first()[:] == (rows.count(), rows.count(), rows.count() - 1)
+
+
+def test_a_merge_deals_large_uploads_over_few_files(spark, tmp_path):
+    lines = spark.range(4000).select(F.lit("a").alias("file_id"), (F.col("id") % 2000).alias("line_no"), F.col("id").alias("version"), F.col("id").alias("amount"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        merged = merge_arrivals(str(tmp_path / "t"), lines.repartition(8), ["file_id", "line_no"], "version", "amount")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert merged.agg(F.count("*"), F.min("version"), F.max("first_amount"), F.min("version_count")).first()[:] == (2000, 2000, 1999, 2)
+    assert 1 < len(list((tmp_path / "t" / "lines").glob("*/*/*.parquet"))) <= 4
