@@ -7,14 +7,18 @@ import numpy as np
 DEPTH, ROUNDS, RATE, BINS = 3, 40, 0.3, 16
 
 
-def fit_trees(features: np.ndarray, truth: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Trees of equal depth as (feature, limit) of their inner nodes and values of their leaves."""
-    limits = [np.unique(np.quantile(column, np.linspace(0, 1, BINS + 1)[1:-1], method="lower")) for column in features.T]
+def fit_trees(features: np.ndarray, truth: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Trees of equal depth as (feature, limit) of their inner nodes and values of their leaves; `counts` says how often each row occurs."""
+    limits = []
+    for column in features.T:
+        order = np.argsort(column)
+        upto = np.cumsum(counts[order])
+        limits.append(np.unique(column[order][np.searchsorted(upto, upto[-1] * np.linspace(0, 1, BINS + 1)[1:-1])]))
     bins = np.stack([np.searchsorted(x, column) for x, column in zip(limits, features.T, strict=True)], axis=1)
     margin, trees = np.zeros(len(truth)), []
     for _ in range(ROUNDS):
         chance = 1 / (1 + np.exp(-margin))
-        slope, curve = truth - chance, chance * (1 - chance)
+        slope, curve = counts * (truth - chance), counts * chance * (1 - chance)
         inner = 2**DEPTH - 1
         column, limit, node = np.zeros(inner, np.int64), np.full(inner, np.inf), np.zeros(len(truth), np.int64)
         for at in range(inner):

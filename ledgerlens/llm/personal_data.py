@@ -8,8 +8,8 @@ form and by what stands before it, and a threshold calibrated to a precision of
 
 There is no labelled personal data to learn from, so the corpus labels itself:
 numbers that pass a format check and keys assigned to a telling name are
-positive, other proposals negative. Half of the training rows hide the context,
-so that the form alone can convince too.
+positive, other proposals negative. Each proposal is learned with and without its
+context, so that the form alone can convince too.
 """
 
 from __future__ import annotations
@@ -24,8 +24,8 @@ from ledgerlens.llm.boosting import chances, fit_trees
 from ledgerlens.llm.rows import map_texts
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number")
-#: Documents and proposals that the trees learn from (about, and at most), and the precision asked of them.
-SAMPLE_DOCUMENTS, SAMPLE_SPANS, PRECISION = 20_000, 50_000, 0.95
+#: The precision asked of the trees.
+PRECISION = 0.95
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -98,34 +98,50 @@ def proposals(text: str, checked: list[tuple[str, int, int]]) -> list[tuple[str,
     return found
 
 
+def _on_grid(features: list[float]) -> list[float]:
+    """The features in steps, of which there are so few that equal rows of a whole corpus can be counted."""
+    secret, length, digits, different, letters, signs, *rest = features
+    return [secret, min(length, 64.0), *[round(16 * x) / 16 for x in (digits, different, letters)], min(signs, 8.0), *rest]
+
+
 def fit_proposals(docs: DataFrame, id: str = "doc_id", text: str = "text") -> dict | None:
-    """Trees and thresholds by kind, from a sample of the documents; None if it has nothing to tell apart."""
-    share = max(1, docs.count() // SAMPLE_DOCUMENTS)
-    sample = docs.where(F.pmod(F.xxhash64(id), F.lit(share)) == 0).select(F.col(id).alias("id"), F.col(text).alias("text"))
+    """Trees and thresholds by kind, from all proposals in the documents; None if there is nothing to tell apart.
+
+    Proposals whose features are equal in steps are counted by Spark. The steps are
+    fixed, so the number of different rows does not grow with a corpus for long.
+    """
 
     def propose(texts: list[bytes | None]) -> list[tuple]:
         found = []
         for value in ((x or b"").decode() for x in texts):
-            found.append(([[*features, float(label)] for *_, features, label in proposals(value, checked_spans(value))],))
+            found.append(([[*_on_grid(features), float(label)] for *_, features, label in proposals(value, checked_spans(value))],))
         return found
 
-    rows = map_texts(sample, propose, "found array<array<double>>", keep=["id"]).select("document.id", F.posexplode("found").alias("place", "row"))
-    # Drawn by where they stand, so that equal rows do not enter or leave together.
-    rows = rows.orderBy(F.xxhash64("id", "place"), "row").limit(SAMPLE_SPANS).select("row")
-    rows = np.array(rows.toArrow().column(0).to_pylist(), float)
-    if not len(rows) or len(set(rows[:, -1])) < 2:
+    own = docs.select(F.col(id).alias("id"), F.col(text).alias("text"))
+    rows = map_texts(own, propose, "found array<array<double>>", keep=["id"]).select("document.id", F.posexplode("found").alias("place", "row"))
+    # Dealt by where they stand, so that equal rows do not all learn or all calibrate.
+    learns = F.pmod(F.xxhash64("id", "place"), F.lit(3)) != 0
+    counted = rows.groupBy("row", learns.alias("learns")).agg(F.count("*").alias("n")).toArrow()
+    if not counted.num_rows:
+        return None
+    rows = np.array(counted["row"].to_pylist(), float)
+    order = np.lexsort([*rows.T, counted["learns"].to_numpy()])  # however Spark ordered them
+    rows, learn, counts = rows[order], np.array(counted["learns"].to_pylist(), bool)[order], np.array(counted["n"].to_pylist(), float)[order]
+    if len(set(rows[learn, -1])) < 2:
         return None
-    features, truth = rows[:, :-1], rows[:, -1]
-    features[1::2, -2:] = 0  # without context
-    learn = np.arange(len(rows)) % 3 != 0
-    trees = fit_trees(features[learn], truth[learn])
+    # Each row once with its context and once without.
+    features, truth, learn, counts = np.tile(rows[:, :-1], (2, 1)), np.tile(rows[:, -1], 2), np.tile(learn, 2), np.tile(counts, 2) / 2
+    features[len(rows) :, -2:] = 0
+    trees = fit_trees(features[learn], truth[learn], counts[learn])
     scores, thresholds = chances(trees, features[~learn]), {}
     for kind, is_secret in (("secret", 1), ("number", 0)):
         own = features[~learn, 0] == is_secret
         order = np.argsort(-scores[own])
-        right = np.cumsum(truth[~learn][own][order]) / np.arange(1, own.sum() + 1)
-        good = np.flatnonzero(right >= PRECISION)
-        thresholds[kind] = float(scores[own][order][good[-1]]) if len(good) else 2.0
+        score, n = scores[own][order], counts[~learn][own][order]
+        right = np.cumsum(n * truth[~learn][own][order]) / np.cumsum(n)
+        # Equal scores pass or fail together.
+        good = np.flatnonzero((right >= PRECISION) & (np.diff(score, append=-1) != 0))
+        thresholds[kind] = float(score[good[-1]]) if len(good) else 2.0
     return {"trees": trees, "thresholds": thresholds}
 
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerlens.llm import personal_data
+from ledgerlens.llm.boosting import chances, fit_trees
 from ledgerlens.llm.components import components
 from ledgerlens.llm.decontamination import find_benchmark_text
 from ledgerlens.llm.embedding_dedup import near_vectors
@@ -147,13 +148,22 @@ def test_personal_data(documents):
     assert got[1].masked_text.startswith("é [EMAIL], [IP] or ") and got[900].masked_text is None and got[2].spans == []
 
 
-def test_personal_data_learns_from_every_form_in_a_dense_corpus(documents, monkeypatch):
+def test_personal_data_learns_from_every_form_in_a_dense_corpus(documents):
     # Numbers made up for this test.
-    monkeypatch.setattr(personal_data, "SAMPLE_SPANS", 60)
     rows = [(i, "card 4111 1111 1111 1111" if i % 2 else "part 1234567") for i in range(200)]
     assert fit_proposals(documents(rows)) is not None
 
 
+def test_personal_data_learns_from_every_document(documents, monkeypatch):
+    # Numbers made up for this test.
+    learned = []
+    monkeypatch.setattr(personal_data, "fit_trees", lambda features, truth, counts: learned.append(counts.sum()) or fit_trees(features, truth, counts))
+    monkeypatch.setattr(personal_data, "chances", lambda trees, features: learned.append(len(features)) or chances(trees, features))
+    rows = [(i, "card 4111 1111 1111 1111" if i % 2 else "part 1234567") for i in range(45_000)]
+    assert fit_proposals(documents(rows)) is not None
+    assert abs(learned[0] - 30_000) < 1_000 and learned[1] == 4
+
+
 def test_long_keys_are_judged_whole():
     # A key made up for this test.
     key = "a" * 210 + "1" * 70
