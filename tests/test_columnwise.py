@@ -43,7 +43,7 @@ def test_large_exports_are_dealt_over_files(spark, tmp_path):
 
 
 def test_a_merge_deals_large_uploads_over_few_files(spark, tmp_path):
-    lines = spark.range(4000).select(F.lit("a").alias("file_id"), (F.col("id") % 2000).alias("line_no"), F.col("id").alias("version"), F.col("id").alias("amount"))
+    lines = spark.range(4000).select(F.when(F.col("id") >= 0, "a").alias("file_id"), (F.col("id") % 2000).alias("line_no"), F.col("id").alias("version"), F.col("id").alias("amount"))
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         merged = merge_arrivals(str(tmp_path / "t"), lines.repartition(8), ["file_id", "line_no"], "version", "amount")
