@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import warnings
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Fitting ends once no factor is further from 1 than this, or after so many passes.
 TOLERANCE, PASSES = 1e-3, 30
-#: The most cells that are broadcast to the documents; more are joined by a shuffle.
+#: The most cells that are broadcast to the documents and fitted in one partition; more are joined by a shuffle.
 BROADCAST_CELLS = 500_000
 
 
@@ -32,6 +32,9 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
         present = cells.groupBy(by).count().join(target, by).select(by, F.col("target").alias(f"target_{by}"))
         cells = cells.join(present, by)
     cells = cells.checkpoint()
+    # Few cells stand in one partition, where the passes need no shuffle.
+    parts = 1 if cells.count() <= BROADCAST_CELLS else cells.rdd.getNumPartitions()
+    cells = cells.coalesce(parts)
     totals = cells.groupBy().agg(*[F.lit(0.0).alias("none")])
     for by in targets:
         share = cells.groupBy(by).agg(F.first(f"target_{by}").alias("t")).agg(F.sum("t").alias(by))
@@ -40,11 +43,10 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame]) -> DataFrame:
     for _ in range(PASSES):
         apart = F.lit(0.0)
         for by in targets:
-            factor = F.first(f"target_{by}") / F.lit(totals[by]) / F.sum("weight")
-            cells = cells.join(cells.groupBy(by).agg(factor.alias(f"factor_{by}")), by)
-            cells = cells.withColumn("weight", F.col("weight") * F.col(f"factor_{by}"))
+            factor = F.col(f"target_{by}") / F.lit(totals[by]) / F.sum("weight").over(Window.partitionBy(by))
+            cells = cells.withColumn(f"factor_{by}", factor).withColumn("weight", F.col("weight") * F.col(f"factor_{by}"))
             apart = F.greatest(apart, F.abs(F.col(f"factor_{by}") - 1))
-        cells = cells.withColumn("apart", apart).drop(*[f"factor_{by}" for by in targets]).checkpoint()
+        cells = cells.withColumn("apart", apart).drop(*[f"factor_{by}" for by in targets]).checkpoint().coalesce(parts)
         remaining = cells.agg(F.max("apart")).first()[0] or 0
         cells = cells.drop("apart")
         if remaining <= TOLERANCE:
