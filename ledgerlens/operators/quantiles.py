@@ -154,8 +154,10 @@ def group_quantiles(df: DataFrame, keys: list[str], value: Column | str, probs:
     """`keys` and exact quantiles of each group's non-null values, interpolated as by `percentile`.
 
     `probs` names the columns and says which quantile each holds. `percentile`
-    keeps all distinct values of a group in one task. Here bounded sketches first
-    give two values close around each quantile. Values between these pairs are
+    keeps all distinct values of a group in one task, so only groups of a few
+    thousand values use it, and each hands on one row instead of one for each value.
+    For the others bounded sketches first give two values close around each
+    quantile. Values between these pairs are
     only counted and those above all of them dropped, so about a thousandth of a
     group's distinct values come together for each quantile; they are read in
     order and never held at once. Reads `df` twice. Null keys form a group;
@@ -166,24 +168,26 @@ def group_quantiles(df: DataFrame, keys: list[str], value: Column | str, probs:
     around = [min(1.0, max(0.0, p + d)) for p in probs.values() for d in (-slack, slack)]
     near = values.groupBy(*keys).agg(F.count("*").alias("_n"), F.percentile_approx("_x", around, accuracy).alias("_near"))
     x, pairs = F.col("_x"), [(F.col("_near")[2 * i], F.col("_near")[2 * i + 1]) for i in range(len(probs))]
-    # In small groups these few ten-thousandths are less than one value, so all values stay.
+    # In small groups these few ten-thousandths are less than one value, so sketches would leave out nothing.
     small = F.col("_n") <= accuracy // 4
     close = reduce(Column.__or__, [x.between(low, high) for low, high in pairs], small)
+    exact = F.percentile(F.when(small, x), F.array(*[F.lit(float(p)) for p in probs.values()]))
     # A value outside all pairs stands right after the last pair below it, which keeps the order.
     passed = F.array_max(F.array(*[F.when(high < x, high) for _, high in pairs]))
     counted = (
         _join_groups(values, near, keys, "inner")
         .where(small | (x <= F.array_max("_near")))
-        .groupBy(*keys, "_n", F.when(close, x).otherwise(passed).alias("_x"), (~close).alias("_passed"))
-        .agg(F.count("*").alias("_count"))
+        .groupBy(*keys, "_n", F.when(~small, F.when(close, x).otherwise(passed)).alias("_x"), (~close).alias("_passed"))
+        .agg(F.count("*").alias("_count"), exact.alias("_exact"))
     )
     order = Window.partitionBy(*keys).orderBy(x.asc_nulls_first(), "_passed").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("_upto", F.sum("_count").over(order))
 
-    def quantile(p: float) -> Column:
+    def quantile(i: int, p: float) -> Column:
         place = F.lit(p) * (F.col("_n") - 1)
         lower, upper = (F.min(F.when(~F.col("_passed") & (F.col("_upto") > rank), x)) for rank in (F.floor(place), F.ceil(place)))
         part = place - F.floor(place)
-        return F.when(part == 0, lower).otherwise((1 - part) * lower + part * upper)
+        between = F.when(part == 0, lower).otherwise((1 - part) * lower + part * upper)
+        return F.when(small, F.first("_exact")[i]).otherwise(between)
 
-    return ranked.groupBy(*keys, "_n").agg(*[quantile(p).alias(name) for name, p in probs.items()]).drop("_n")
+    return ranked.groupBy(*keys, "_n").agg(*[quantile(i, p).alias(name) for i, (name, p) in enumerate(probs.items())]).drop("_n")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import profile as P
+from ledgerlens.operators.quantiles import group_quantiles
 
 
 @pytest.fixture
@@ -37,3 +38,10 @@ def test_repeated_rows_are_counted_without_shuffling_their_texts(spark, shuffled
 def test_repeated_rows_tell_nulls_apart_by_column(spark):
     rows = spark.createDataFrame([("f", "x", None), ("f", None, "x"), ("f", None, None), ("f", None, None), ("f", "", None)], "file_id string, a string, b string")
     assert P.duplicate_rows(rows).first().duplicate_rows == 1
+
+
+def test_quartiles_of_small_groups_shuffle_no_single_values(spark, shuffled):
+    values = spark.range(2000).select(F.lit("f").alias("file_id"), (F.col("id") * 1.5).alias("x")).coalesce(2)
+    rows, records = shuffled(group_quantiles(values, ["file_id"], "x", {"low": 0.25, "high": 0.75}))
+    assert [tuple(r) for r in rows] == [("f", 749.625, 2248.875)]
+    assert records < 20
