@@ -45,3 +45,11 @@ def test_quartiles_of_small_groups_shuffle_no_single_values(spark, shuffled):
     rows, records = shuffled(group_quantiles(values, ["file_id"], "x", {"low": 0.25, "high": 0.75}))
     assert [tuple(r) for r in rows] == [("f", 749.625, 2248.875)]
     assert records < 20
+
+
+def test_types_are_inferred_without_shuffling_numbers_and_times(spark, shuffled):
+    rows = spark.range(2000).select(F.lit("f").alias("file_id"), "id", F.timestamp_seconds("id").alias("at"), (F.col("id") % 3).cast("string").alias("code"), (F.col("id") % 60 + F.lit(0)).alias("n")).coalesce(2)
+    found, records = shuffled(P.infer_types(P.column_stats(rows, distinct="untyped")))
+    assert {r.column_name: r.inferred_type for r in found} == {"id": "numeric", "at": "datetime", "code": "numeric", "n": "numeric"}
+    assert records < 100
+    assert {tuple(r) for r in P.infer_types(P.column_stats(rows)).collect()} == {tuple(r) for r in found}
